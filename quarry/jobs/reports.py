@@ -88,3 +88,8 @@ def approx_distinct_users_per_day(spark: SparkSession, source_dir: str) -> DataF
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return r.approx_order_value_quantiles(table(spark, source_dir, "orders"))
+
+
+def approx_frequent_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products holding at least 1% of all stored order lines, with their share."""
+    return r.frequent_products(table(spark, source_dir, "order_items"))

@@ -138,7 +138,8 @@ def apply_uploads(spark: SparkSession, wh: Warehouse, spec: DatasetSpec, raw: Da
     tagged = spark.read.parquet(staged_path)
 
     result = upsert_table(spark, curated_rows(tagged, spec), wh.table_path(spec.name), spec.schema,
-                          [spec.key], spec.partition_by, wh.staging(f"{spec.name}-merge"))
+                          [spec.key], spec.partition_by, wh.staging(f"{spec.name}-merge"),
+                          check_unique=False)
     written = write_rejects(reject_rows(tagged, spec), wh.rejects_path(spec.name, run_date, batch))
     wh.record_metrics(upload_metrics(raw.select("file_id"), mine, tagged, spec), run_date, batch)
     wh.record_uploads(archive_plan(mine.select("file_id", "dataset", "path", "size_bytes", "modified_at"),

@@ -9,6 +9,7 @@ executor never loses data another stage still needs.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,15 +18,19 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder configured as ``spark.checkpoint.dir``.
 
-    Raises when the session has none: the jobs never fall back to a
-    machine-local temporary folder.
+    On a cluster an unset folder is an error: the jobs never fall back to a
+    machine-local temporary folder there.  A single-machine ``local[...]``
+    session, where every task shares one disk, gets a fresh temporary
+    folder instead.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

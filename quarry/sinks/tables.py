@@ -27,6 +27,11 @@ from quarry.session import list_dir, path_exists, remove_own_path
 
 HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
 
+# Task outputs move straight into place at task commit (no second rename pass
+# at job commit); the staged-publish scheme above already gives the table its
+# all-or-nothing step.
+COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS") or (
@@ -53,7 +58,7 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[s
     the whole location is replaced.
     """
     out = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("overwrite").options(**COMMIT_OPTIONS)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     else:
@@ -102,17 +107,19 @@ class UpsertResult:
 
 
 def upsert_table(spark: SparkSession, source: DataFrame, path: str, schema: StructType,
-                 keys: list[str], partition_by: tuple[str, ...], staging: str) -> UpsertResult:
+                 keys: list[str], partition_by: tuple[str, ...], staging: str,
+                 check_unique: bool = True) -> UpsertResult:
     """Merge ``source`` into the table at ``path`` on ``keys``.
 
     Matches replace all columns (and may move a row to another partition),
     new keys are inserted, other rows stay.  Only partitions holding source
     rows or matched target rows are rewritten; those left empty are dropped.
     Duplicate non-NULL source keys are an error.  ``staging`` must be a fresh
-    folder this call may create and remove.
+    folder this call may create and remove.  ``check_unique=False`` skips the
+    duplicate-key check for a source that is unique by construction.
     """
     source = source.select(*schema.fieldNames())
-    if not duplicate_keys(source, keys).isEmpty():
+    if check_unique and not duplicate_keys(source, keys).isEmpty():
         raise ValueError(f"source holds duplicate keys on {keys}; merge needs one row per key")
     if not table_exists(spark, path):
         write_table(source, path, partition_by)
@@ -176,7 +183,7 @@ def compact_table(spark: SparkSession, path: str, schema: StructType, partition_
                 .withColumn("_bucket", F.pmod(F.xxhash64(*schema.fieldNames()), F.col("_files"))))
     n_out = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     out = bucketed.repartition(n_out, *partition_by, "_bucket").select(*schema.fieldNames())
-    out.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+    out.write.mode("overwrite").options(**COMMIT_OPTIONS).partitionBy(*partition_by).parquet(staging)
     write_table_from_staging(spark, staging, path, schema, partition_by)
     remove_own_path(spark, staging)
 
@@ -185,7 +192,7 @@ def write_table_from_staging(spark: SparkSession, staging: str, path: str, schem
                              partition_by: list[str]) -> None:
     staged = read_table(spark, staging, schema)
     # Keep the staged file layout: no extra shuffle between staging and the table.
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (staged.write.mode("overwrite").options(**COMMIT_OPTIONS).option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 

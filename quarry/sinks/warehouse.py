@@ -94,6 +94,11 @@ class Warehouse:
             return self.spark.createDataFrame([], METRICS_SCHEMA)
         return self.spark.read.schema(METRICS_SCHEMA).parquet(self.metrics_path)
 
+    def committed_metrics(self) -> DataFrame:
+        """Metrics of uploads the manifest records under the same batch (a stopped batch's are ignored)."""
+        committed = self.manifest().select("batch", "file_id").distinct()
+        return self.metrics().join(committed, ["batch", "file_id"], "left_semi")
+
     def record_uploads(self, planned: DataFrame, run_date: dt.date, batch: str) -> None:
         """Append manifest rows for uploads whose tables and rejects are written."""
         rows = planned.select(
