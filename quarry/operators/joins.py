@@ -5,8 +5,10 @@
   the join stays a shuffle join, where adaptive execution can split skewed
   partitions.
 * ``existence_flag`` adds a boolean "has a parent" column without ever
-  multiplying child rows; NULL child keys bypass the join entirely, so a flood
-  of NULL keys cannot pile up in one shuffle partition.
+  multiplying child rows.  When the parent is too large to broadcast the join
+  is a sort-merge left join; a hot child key (or a flood of NULL keys) lands
+  in one shuffle partition of the child side, which adaptive execution's
+  skew-join handling splits across tasks.
 """
 
 from __future__ import annotations
@@ -46,14 +48,11 @@ def existence_flag(child: DataFrame, parent: DataFrame, child_col: str, parent_c
     if not parent_unique:
         keys = keys.distinct()
     keys = checked_broadcast(keys.withColumn("_parent_hit", F.lit(True)))
-    has_key = child.where(F.col(child_col).isNotNull())
-    no_key = child.where(F.col(child_col).isNull()).withColumn(flag, F.lit(False))
-    joined = (
-        has_key.join(keys, has_key[child_col] == keys["_parent_key"], "left")
+    return (
+        child.join(keys, child[child_col] == keys["_parent_key"], "left")
         .withColumn(flag, F.coalesce(F.col("_parent_hit"), F.lit(False)))
         .drop("_parent_key", "_parent_hit")
     )
-    return joined.unionByName(no_key)
 
 
 def semi(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str) -> DataFrame:

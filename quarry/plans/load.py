@@ -58,7 +58,7 @@ def tag(survivors: DataFrame, spec: DatasetSpec, as_of: dt.date | None,
 def curated_rows(tagged: DataFrame, spec: DatasetSpec) -> DataFrame:
     """The row each key ends up with: the valid row of the latest upload holding one."""
     valid = tagged.where(F.col(REASON).isNull())
-    return latest_per_key(valid, spec.key, RECENCY).select(*spec.column_names)
+    return latest_per_key(valid, spec.key, RECENCY, ("file_id", spec.row_column)).select(*spec.column_names)
 
 
 def reject_rows(tagged: DataFrame, spec: DatasetSpec) -> DataFrame:

@@ -84,15 +84,17 @@ class Warehouse:
     def table(self, spec: DatasetSpec) -> DataFrame:
         return read_table(self.spark, self.table_path(spec.name), spec.schema)
 
+    def _batched(self, path: str, schema: StructType) -> DataFrame:
+        """Read a table written one ``batch=…`` folder per load batch."""
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.fieldNames())
+
     def manifest(self) -> DataFrame:
-        if not path_exists(self.spark, self.manifest_path):
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+        return self._batched(self.manifest_path, MANIFEST_SCHEMA)
 
     def metrics(self) -> DataFrame:
-        if not path_exists(self.spark, self.metrics_path):
-            return self.spark.createDataFrame([], METRICS_SCHEMA)
-        return self.spark.read.schema(METRICS_SCHEMA).parquet(self.metrics_path)
+        return self._batched(self.metrics_path, METRICS_SCHEMA)
 
     def committed_metrics(self) -> DataFrame:
         """Metrics of uploads the manifest records under the same batch (a stopped batch's are ignored)."""
@@ -100,15 +102,17 @@ class Warehouse:
         return self.metrics().join(committed, ["batch", "file_id"], "left_semi")
 
     def record_uploads(self, planned: DataFrame, run_date: dt.date, batch: str) -> None:
-        """Append manifest rows for uploads whose tables and rejects are written."""
+        """Record uploads whose tables and rejects are written, in the batch's own folder.
+
+        Rewriting the folder makes a retried batch replace, not repeat, its rows.
+        """
         rows = planned.select(
             F.col("file_id").cast("bigint"), "dataset", "path", "size_bytes", "modified_at",
-            F.lit(run_date).alias("run_date"), "archive_path", F.lit(batch).alias("batch"))
-        rows.coalesce(1).write.mode("append").parquet(self.manifest_path)
+            F.lit(run_date).alias("run_date"), "archive_path")
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.manifest_path}/batch={batch}")
 
     def record_metrics(self, metrics: DataFrame, run_date: dt.date, batch: str) -> None:
         rows = metrics.select(
             F.col("file_id").cast("bigint"), "dataset", "rows_read", "duplicates_dropped",
-            "rows_valid", "rows_rejected", F.lit(run_date).alias("run_date"),
-            F.lit(batch).alias("batch"))
-        rows.coalesce(1).write.mode("append").parquet(self.metrics_path)
+            "rows_valid", "rows_rejected", F.lit(run_date).alias("run_date"))
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.metrics_path}/batch={batch}")
