@@ -72,7 +72,11 @@ def revenue_summary(orders: DataFrame) -> DataFrame:
 
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
-    agg = orders.groupBy("date").agg(*_revenue_aggs())
+    return daily_revenue_from_sums(orders.groupBy("date").agg(*_revenue_aggs()))
+
+
+def daily_revenue_from_sums(agg: DataFrame) -> DataFrame:
+    """Format per-date (order_count, exact ``_sum``, non-NULL count ``_n``) as daily revenue."""
     return agg.select(
         "date", F.col("order_count").cast("bigint"),
         F.round(F.coalesce(F.col("_sum"), F.lit(0).cast(MONEY)), 2).cast("double").alias("revenue"),
