@@ -156,3 +156,105 @@ LOAD_ORDER_ITEMS_SQL = with_ctes(chain("order_items"), "SELECT * FROM order_item
 PRODUCTS_REJECTS_SQL = with_ctes(chain("products", False), rejects_select("products"))
 ORDERS_REJECTS_SQL = with_ctes(chain("orders", False), rejects_select("orders"))
 ORDER_ITEMS_REJECTS_SQL = with_ctes(chain("order_items", False), rejects_select("order_items"))
+
+
+# --- upload listing checks ----------------------------------------------------
+
+DISCOVER_FILES_SQL = with_ctes([], "SELECT file_id, path, dataset, size_bytes, modified_at FROM uploads")
+
+PENDING_FILES_SQL = with_ctes([], """SELECT u.file_id, u.path, u.dataset, u.modified_at FROM uploads u
+WHERE NOT EXISTS (SELECT 1 FROM processed_files p
+  WHERE p.path = u.path AND p.size_bytes = u.size_bytes AND p.modified_at = u.modified_at)""")
+
+ARCHIVE_PROCESSED_SQL = with_ctes([], """SELECT file_id, path, archive_path,
+  count(DISTINCT path) OVER (PARTITION BY archive_path) > 1 AS collides
+FROM (SELECT u.file_id, u.path,
+        'archived/2025-07-01/' || regexp_extract(u.path, '[^/]*$') AS archive_path
+      FROM uploads u
+      WHERE NOT EXISTS (SELECT 1 FROM processed_files p
+        WHERE p.path = u.path AND p.size_bytes = u.size_bytes AND p.modified_at = u.modified_at))""")
+
+VOLUME_DROP_ALERT_SQL = with_ctes([], """SELECT file_id, path, size_bytes, previous_size_bytes,
+  size_bytes < 0.5 * previous_size_bytes AS alert
+FROM (SELECT *, lag(size_bytes) OVER (PARTITION BY regexp_extract(path, '^(.*)/[^/]*$', 1)
+                                      ORDER BY modified_at, file_id) AS previous_size_bytes
+      FROM uploads)
+WHERE previous_size_bytes IS NOT NULL""")
+
+TRUNCATED_UPLOAD_CHECK_SQL = with_ctes([], """SELECT u.file_id, u.path, u.size_bytes, l.declared_size_bytes
+FROM uploads u JOIN landed_files l USING (file_id)
+WHERE l.declared_size_bytes IS NOT NULL AND l.declared_size_bytes <> u.size_bytes""")
+
+PROCESSING_AUDIT_SQL = """SELECT m.run_date, l.dataset, count(DISTINCT m.file_id) AS uploads,
+  CAST(sum(m.size_bytes) AS BIGINT) AS bytes, list_sort(list(DISTINCT m.path)) AS paths
+FROM (SELECT DISTINCT ON (file_id, run_date) file_id, run_date, path, size_bytes FROM processed_files) m
+JOIN landed_files l USING (file_id)
+GROUP BY m.run_date, l.dataset"""
+
+ARRIVAL_LAG_SQL = f"""SELECT dataset, lag_days, count(*) AS row_count FROM (
+  SELECT 'orders' AS dataset,
+         CAST(date_diff('day', {sql_date('r.date')}, CAST(l.modified_at AS DATE)) AS INTEGER) AS lag_days
+  FROM raw_orders r JOIN landed_files l USING (file_id) WHERE {sql_date('r.date')} IS NOT NULL
+  UNION ALL
+  SELECT 'order_items', CAST(date_diff('day', {sql_date('r.date')}, CAST(l.modified_at AS DATE)) AS INTEGER)
+  FROM raw_order_items r JOIN landed_files l USING (file_id) WHERE {sql_date('r.date')} IS NOT NULL)
+GROUP BY dataset, lag_days"""
+
+
+def _cast_failures(ds: str) -> str:
+    d = DATASETS[ds]
+    parts = []
+    for c, t in d["columns"]:
+        if t == "string":
+            continue
+        failed = f"{c} IS NOT NULL AND trim({c}) <> '' AND ({CASTS[t](c)}) IS NULL"
+        parts.append(f"SELECT '{ds}' AS dataset, '{c}' AS column_name, count(*) AS failures, "
+                     f"min({c}) AS sample_text FROM {d['raw']} WHERE {failed}")
+    return "\nUNION ALL\n".join(parts)
+
+
+CAST_FAILURE_REPORT_SQL = ("SELECT dataset, column_name, failures, sample_text FROM (\n"
+                           + "\nUNION ALL\n".join(_cast_failures(ds) for ds in DATASETS)
+                           + ") WHERE failures > 0")
+
+CONFLICTING_DUPLICATES_SQL = f"""SELECT file_id, order_id, count(*) AS copies,
+  count(DISTINCT (order_num, user_id, order_timestamp, total_amount, date)) AS variants
+FROM (SELECT file_id, {sql_int('order_id')} AS order_id, {sql_int('order_num')} AS order_num,
+        {sql_int('user_id')} AS user_id, {sql_timestamp('order_timestamp')} AS order_timestamp,
+        {sql_double('total_amount')} AS total_amount, {sql_date('date')} AS date FROM raw_orders)
+WHERE order_id IS NOT NULL
+GROUP BY file_id, order_id HAVING count(*) > 1"""
+
+CAST_SCHEMA_SQL = ("SELECT file_id, sheet_row, "
+                   + ", ".join(f"{CASTS[t](c)} AS {c}" for c, t in DATASETS["order_items"]["columns"])
+                   + " FROM raw_order_items")
+
+DEDUPE_BY_KEY_SQL = with_ctes(
+    [cast_cte("orders").replace("JOIN uploads u ON r.file_id = u.file_id AND u.dataset = 'orders'",
+                                "LEFT JOIN uploads u ON r.file_id = u.file_id"), dedupe_cte("orders")],
+    "SELECT file_id, sheet_row, " + ", ".join(names("orders")) + " FROM orders_kept")
+
+# --- reports over the curated tables -----------------------------------------
+
+def _report(ds_chain: str, select: str) -> str:
+    return with_ctes(chain(ds_chain), select)
+
+
+REVENUE_SUMMARY_SQL = _report("orders", """SELECT count(*) AS order_count,
+  CAST(round(coalesce(sum(CAST(total_amount AS DECIMAL(38,12))), 0), 2) AS DOUBLE) AS total_revenue,
+  CAST(round(sum(CAST(total_amount AS DECIMAL(38,12))) / count(total_amount), 2) AS DOUBLE) AS avg_order_value
+FROM orders_final""")
+
+PRODUCTS_PER_DEPARTMENT_SQL = _report("products", """SELECT department, count(*) AS product_count
+FROM products_final GROUP BY department""")
+
+ITEMS_BY_DEPARTMENT_SQL = _report("order_items", """SELECT p.department, count(*) AS items_sold
+FROM order_items_final i JOIN products_final p USING (product_id) GROUP BY p.department""")
+
+AVG_BASKET_SIZE_SQL = _report("order_items", """SELECT CAST(round(
+  CAST(sum(n) AS DECIMAL(20,0)) / CAST(count(*) AS DECIMAL(20,0)), 1) AS DOUBLE) AS avg_items_per_order
+FROM (SELECT order_id, count(*) AS n FROM order_items_final GROUP BY order_id)""")
+
+TOP_ORDERS_FOR_DATE_SQL = _report("orders", """SELECT order_id, user_id, total_amount, order_timestamp
+FROM orders_final WHERE date = DATE '2025-04-01'
+ORDER BY total_amount DESC NULLS LAST, order_id LIMIT 10""")
