@@ -32,9 +32,15 @@ def write_rejects(rejects: DataFrame, folder: str) -> bool:
     return True
 
 
+# Reading: an unquoted empty cell comes back as NULL from the parser itself, so
+# ``nullValue`` is set to a character that never occurs in text (NUL); a quoted
+# empty cell then stays an empty string.
+READ_NULL_VALUE = "\u0000"
+
+
 def read_rejects(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read reject CSV files below ``folder`` with the rejects' schema."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", READ_NULL_VALUE)
             .option("multiLine", "true").option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.csv")
             .csv(folder))

@@ -25,6 +25,9 @@ TEXT_CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    # Only an unquoted empty cell is NULL (the parser's own default); a quoted
+    # empty cell stays an empty string, so no real text is mapped to NULL.
+    "nullValue": "\u0000",
 }
 
 
