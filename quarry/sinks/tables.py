@@ -51,18 +51,26 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = (),
-                dynamic: bool = False) -> None:
-    """Write ``df`` to ``path``, rebalanced so no partition value lands in one giant task.
-
+                dynamic: bool = False, spread_by: tuple[str, ...] | list[str] = ()) -> None:
+    """Write ``df`` to ``path`` in balanced tasks, so no partition value lands in one giant task.
+
+    With ``spread_by`` (for example the key) rows are range-partitioned on
+    (partition columns, ``spread_by``) into the session's shuffle width: every
+    writer gets a similar share, a huge partition value spans several writers
+    and small ones share one.  Without it the write is rebalanced on the
+    partition columns and adaptive execution sizes the writers.
     ``dynamic`` overwrites only the partitions present in ``df``; otherwise
     the whole location is replaced.
     """
-    out = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
-    writer = out.write.mode("overwrite").options(**COMMIT_OPTIONS)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if spread_by:
+        out = df.repartitionByRange(width, *partition_by, *spread_by)
+    elif partition_by:
+        out = df.hint("rebalance", *partition_by)
     else:
-        writer = writer.option("partitionOverwriteMode", "static")
+        out = df.hint("rebalance")
+    writer = out.write.mode("overwrite").options(**COMMIT_OPTIONS)
+    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.partitionBy(*partition_by).parquet(path)
 
 
@@ -122,7 +130,7 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, schema: Stru
     if check_unique and not duplicate_keys(source, keys).isEmpty():
         raise ValueError(f"source holds duplicate keys on {keys}; merge needs one row per key")
     if not table_exists(spark, path):
-        write_table(source, path, partition_by)
+        write_table(source, path, partition_by, spread_by=keys)
         return UpsertResult(True, (), ())
 
     target = read_table(spark, path, schema)
@@ -142,9 +150,9 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, schema: Stru
     touched = [tuple(r) for r in touched_rows]
 
     merged = merge_frames(target.where(partition_filter(pcols, touched)), source, keys)
-    write_table(merged, staging, pcols)
+    write_table(merged, staging, pcols, spread_by=keys)
     staged = read_table(spark, staging, schema)
-    write_table(staged, path, pcols, dynamic=True)
+    write_table_from_staging(spark, staging, path, schema, pcols)
 
     present = {tuple(r) for r in staged.select(*pcols).distinct().collect()}
     emptied = [t for t in touched if t not in present]

@@ -29,20 +29,38 @@ class RawZone:
     folder: str
 
     def table(self, name: str) -> DataFrame:
+        """A landed-row table, spread over the cores when its scan is too narrow."""
+        return spread(self.listing_table(name))
+
+    def listing_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
 
     @property
     def landed(self) -> DataFrame:
-        return self.table(LISTING)
+        return self.listing_table(LISTING)
 
     @property
     def manifest(self) -> DataFrame:
-        return self.table(MANIFEST)
+        return self.listing_table(MANIFEST)
 
     def uploads(self, specs: dict[str, DatasetSpec], extra: tuple[str, ...] = ()) -> DataFrame:
         return up.discover_files(self.landed, specs, extra)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A landing table written as one unsplittable file (a single row group)
+    would otherwise run every cast and rule of the load in one task.  A scan
+    that already spans the cores (the normal case for large inputs) is left
+    alone, so big inputs pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def landed_rows(raw: DataFrame, uploads: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Raw rows of the given uploads of ``spec``'s dataset, with each upload's modification time.
 
