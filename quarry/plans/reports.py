@@ -205,12 +205,13 @@ def frequent_products(items: DataFrame, min_share_pct: float = 1.0) -> DataFrame
     """Products on at least ``min_share_pct`` percent of all lines, with their share.
 
     One aggregation pass: line counts per product are combined map-side, so a
-    product on a third of all lines costs no more than any other; the total is
-    a global count.  Shares are exact, so every product at or above the
+    product on a third of all lines costs no more than any other.  The total
+    is one count.  Shares are exact, so every product at or above the
     threshold appears and none below it.
     """
+    total = items.count()
+    if total == 0:
+        return items.sparkSession.createDataFrame([], "product_id int, share_pct double")
     per = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = items.agg(F.count(F.lit(1)).alias("_total"))
-    return (per.crossJoin(F.broadcast(total))
-            .select("product_id", (F.lit(100.0) * F.col("_n") / F.col("_total")).alias("share_pct"))
+    return (per.select("product_id", (F.lit(100.0) * F.col("_n") / F.lit(total)).alias("share_pct"))
             .where(F.col("share_pct") >= F.lit(min_share_pct)))
