@@ -25,7 +25,8 @@ def test_reject_rate_totals_match_upload_metrics(spark, sf001):
         mine = rates[rates["dataset"] == dataset]
         assert int(mine["rows_rejected"].sum()) == int(group["rows_rejected"].sum())
         assert int(mine["rows_surviving"].sum()) == int((group["rows_valid"] + group["rows_rejected"]).sum())
-    assert ((rates["reject_pct"] >= 0) & (rates["reject_pct"] <= 100)).all()
+    pct = rates["reject_pct"].dropna()  # NULL where an upload day has no surviving rows
+    assert ((pct >= 0) & (pct <= 100)).all()
 
 
 def test_late_order_lines_are_positive_counts(spark, sf001):
