@@ -41,6 +41,20 @@ def sql_timestamp(c: str) -> str:
             f"THEN TRY_CAST(replace({t}, 'T', ' ') AS TIMESTAMP) END")
 
 
+def exact_round_ratio(num: str, den: str, places: int, scale_num: int = 1, num_decimals: int = 0) -> str:
+    """round(scale_num * num / den, places), half away from zero, in exact integer arithmetic.
+
+    ``num`` may be a decimal with ``num_decimals`` fractional digits; it is
+    scaled to an integer first, so no binary floating point is involved.
+    """
+    unit = 10 ** num_decimals
+    n = f"CAST(({num}) * {unit} AS HUGEINT)"
+    d = f"CAST(({den}) AS HUGEINT) * {unit}"
+    p10 = 10 ** places
+    q = f"((abs({n}) * {scale_num * p10 * 2} + {d}) // (2 * {d}))"
+    return f"CASE WHEN ({den}) > 0 THEN CAST(sign({n}) * {q} AS DOUBLE) / {p10} END"
+
+
 CASTS = {"int": sql_int, "double": sql_double, "date": sql_date, "timestamp": sql_timestamp,
          "string": lambda c: c}
 
@@ -240,9 +254,9 @@ def _report(ds_chain: str, select: str) -> str:
     return with_ctes(chain(ds_chain), select)
 
 
-REVENUE_SUMMARY_SQL = _report("orders", """SELECT count(*) AS order_count,
+REVENUE_SUMMARY_SQL = _report("orders", f"""SELECT count(*) AS order_count,
   CAST(round(coalesce(sum(CAST(total_amount AS DECIMAL(38,12))), 0), 2) AS DOUBLE) AS total_revenue,
-  CAST(round(sum(CAST(total_amount AS DECIMAL(38,12))) / count(total_amount), 2) AS DOUBLE) AS avg_order_value
+  {exact_round_ratio("sum(CAST(total_amount AS DECIMAL(38,12)))", "count(total_amount)", 2, num_decimals=12)} AS avg_order_value
 FROM orders_final""")
 
 PRODUCTS_PER_DEPARTMENT_SQL = _report("products", """SELECT department, count(*) AS product_count
@@ -251,10 +265,192 @@ FROM products_final GROUP BY department""")
 ITEMS_BY_DEPARTMENT_SQL = _report("order_items", """SELECT p.department, count(*) AS items_sold
 FROM order_items_final i JOIN products_final p USING (product_id) GROUP BY p.department""")
 
-AVG_BASKET_SIZE_SQL = _report("order_items", """SELECT CAST(round(
-  CAST(sum(n) AS DECIMAL(20,0)) / CAST(count(*) AS DECIMAL(20,0)), 1) AS DOUBLE) AS avg_items_per_order
+AVG_BASKET_SIZE_SQL = _report("order_items", f"""SELECT {exact_round_ratio("sum(n)", "count(*)", 1)} AS avg_items_per_order
 FROM (SELECT order_id, count(*) AS n FROM order_items_final GROUP BY order_id)""")
 
 TOP_ORDERS_FOR_DATE_SQL = _report("orders", """SELECT order_id, user_id, total_amount, order_timestamp
 FROM orders_final WHERE date = DATE '2025-04-01'
 ORDER BY total_amount DESC NULLS LAST, order_id LIMIT 10""")
+
+DAILY_REVENUE_SQL = _report("orders", f"""SELECT date, count(*) AS order_count,
+  CAST(round(coalesce(sum(CAST(total_amount AS DECIMAL(38,12))), 0), 2) AS DOUBLE) AS revenue,
+  {exact_round_ratio("sum(CAST(total_amount AS DECIMAL(38,12)))", "count(total_amount)", 2, num_decimals=12)} AS avg_order_value
+FROM orders_final GROUP BY date""")
+
+TOP_ORDERS_PER_DATE_SQL = _report("orders", """SELECT date, CAST(rank AS INTEGER) AS rank, order_id, user_id,
+  total_amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY total_amount DESC NULLS LAST, order_id) AS rank
+  FROM orders_final) WHERE rank <= 10""")
+
+FILTER_PARTITION_SQL = _report("orders", "SELECT * FROM orders_final WHERE date = DATE '2025-04-01'")
+
+SCAN_TABLE_SQL = _report("orders", "SELECT order_id FROM orders_final")
+
+DISTINCT_KEYS_SQL = _report("products", "SELECT DISTINCT product_id FROM products_final")
+
+JOIN_ITEMS_PRODUCTS_SQL = _report("order_items", """SELECT i.id, i.order_id, i.product_id, i.reordered,
+  p.product_name, p.department FROM order_items_final i JOIN products_final p USING (product_id)""")
+
+_PCT = exact_round_ratio("sum(reordered)", "count(reordered)", 1, scale_num=100)
+
+REORDER_RATE_BY_DEPARTMENT_SQL = _report("order_items", f"""SELECT p.department, {_PCT} AS reorder_pct
+FROM order_items_final i JOIN products_final p USING (product_id) GROUP BY p.department""")
+
+REORDER_RATE_BY_PRODUCT_SQL = _report("order_items", f"""SELECT product_id, count(*) AS lines, {_PCT} AS reorder_pct
+FROM order_items_final GROUP BY product_id""")
+
+TOP_PRODUCTS_SQL = _report("order_items", """SELECT p.product_name, p.department, count(*) AS times_ordered
+FROM order_items_final i JOIN products_final p USING (product_id)
+GROUP BY p.product_name, p.department
+ORDER BY times_ordered DESC, p.product_name NULLS LAST, p.department NULLS LAST LIMIT 10""")
+
+TOP_PRODUCTS_PER_DEPARTMENT_SQL = _report("order_items", """SELECT department, CAST(rank AS INTEGER) AS rank,
+  product_id, product_name, times_ordered FROM (
+  SELECT p.department, i.product_id, p.product_name, count(*) AS times_ordered,
+    row_number() OVER (PARTITION BY p.department ORDER BY count(*) DESC, i.product_id) AS rank
+  FROM order_items_final i JOIN products_final p USING (product_id)
+  GROUP BY p.department, i.product_id, p.product_name) WHERE rank <= 10""")
+
+BASKET_SIZE_HISTOGRAM_SQL = _report("order_items", """SELECT n AS basket_size, count(*) AS orders
+FROM (SELECT order_id, count(*) AS n FROM order_items_final GROUP BY order_id) GROUP BY n""")
+
+ORDERS_WITHOUT_ITEMS_SQL = _report("order_items", """SELECT o.order_id, o.user_id, o.date, o.total_amount
+FROM orders_final o WHERE NOT EXISTS (SELECT 1 FROM order_items_final i WHERE i.order_id = o.order_id)""")
+
+REJECTS_BY_REASON_SQL = with_ctes(chain("order_items", False), """SELECT _rejection_reason, count(*) AS row_count
+FROM order_items_tagged WHERE _rejection_reason IS NOT NULL GROUP BY _rejection_reason""")
+
+_ALL_TAGGED = [part for part in chain("order_items", True)]
+
+
+def _rejects_union(select_each: str) -> str:
+    return "\nUNION ALL\n".join(select_each.format(ds=ds) for ds in ("products", "orders", "order_items"))
+
+
+REJECTS_BY_DATASET_REASON_SQL = with_ctes(_ALL_TAGGED, "SELECT * FROM (" + _rejects_union(
+    "SELECT '{ds}' AS dataset, _rejection_reason, count(*) AS row_count FROM {ds}_tagged "
+    "WHERE _rejection_reason IS NOT NULL GROUP BY _rejection_reason") + ")")
+
+COUNT_REJECTS_SQL = with_ctes(_ALL_TAGGED, "SELECT dataset, reject_count, reject_count > 0 AS written FROM (" + _rejects_union(
+    "SELECT '{ds}' AS dataset, count(_rejection_reason) AS reject_count FROM {ds}_tagged") + ")")
+
+LOAD_ALL_SQL = with_ctes(_ALL_TAGGED, "SELECT * FROM (" + _rejects_union(
+    "SELECT '{ds}' AS dataset, 'loaded' AS outcome, count(*) AS row_count FROM {ds}_final "
+    "UNION ALL SELECT '{ds}', _rejection_reason, count(*) FROM {ds}_tagged "
+    "WHERE _rejection_reason IS NOT NULL GROUP BY _rejection_reason") + ") WHERE row_count > 0")
+
+UNION_REJECTS_SQL = with_ctes(_ALL_TAGGED, """SELECT 'orders' AS dataset, file_id, sheet_row, order_num, order_id,
+  user_id, order_timestamp, total_amount, date, CAST(NULL AS INTEGER) AS id,
+  CAST(NULL AS INTEGER) AS days_since_prior_order, CAST(NULL AS INTEGER) AS product_id,
+  CAST(NULL AS INTEGER) AS add_to_cart_order, CAST(NULL AS INTEGER) AS reordered, _rejection_reason
+FROM orders_tagged WHERE _rejection_reason IS NOT NULL
+UNION ALL
+SELECT 'order_items', file_id, sheet_row, CAST(NULL AS INTEGER), order_id, user_id, order_timestamp,
+  CAST(NULL AS DOUBLE), date, id, days_since_prior_order, product_id, add_to_cart_order, reordered,
+  _rejection_reason
+FROM order_items_tagged WHERE _rejection_reason IS NOT NULL""")
+
+# --- single steps over every raw order row -------------------------------------
+
+_RAW_ORDERS = ("SELECT file_id, sheet_row, " + ", ".join(f"{CASTS[t](c)} AS {c}" for c, t in DATASETS["orders"]["columns"])
+               + " FROM raw_orders")
+
+RULE_ANY_NULL_SQL = f"SELECT file_id, sheet_row, (order_id IS NULL OR user_id IS NULL OR date IS NULL) AS failed FROM ({_RAW_ORDERS})"
+RULE_NEGATIVE_SQL = f"SELECT file_id, sheet_row, coalesce(total_amount < 0, false) AS failed FROM ({_RAW_ORDERS})"
+RULE_FUTURE_DATE_SQL = f"SELECT file_id, sheet_row, coalesce(date > {RUN_DATE}, false) AS failed FROM ({_RAW_ORDERS})"
+NORMALIZE_MISSING_SQL = f"SELECT file_id, sheet_row, total_amount FROM ({_RAW_ORDERS})"
+RULE_NULL_IN_SQL = ("SELECT file_id, sheet_row, (id IS NULL OR order_id IS NULL OR product_id IS NULL) AS failed "
+                    f"FROM ({CAST_SCHEMA_SQL})")
+
+_ORDER_RULES = " ".join(f"WHEN {c} THEN '{r}'" for c, r in DATASETS["orders"]["rules"])
+TAG_FIRST_FAILURE_SQL = DEDUPE_BY_KEY_SQL.replace(
+    "SELECT file_id, sheet_row, " + ", ".join(names("orders")) + " FROM orders_kept",
+    f"SELECT file_id, sheet_row, CASE {_ORDER_RULES} END AS _rejection_reason FROM orders_kept")
+SPLIT_VALID_REJECTED_SQL = DEDUPE_BY_KEY_SQL.replace(
+    "SELECT file_id, sheet_row, " + ", ".join(names("orders")) + " FROM orders_kept",
+    f"""SELECT file_id, count(*) FILTER (WHERE r IS NULL) AS valid_rows,
+  count(r) AS rejected_rows FROM (SELECT file_id, CASE {_ORDER_RULES} END AS r FROM orders_kept) GROUP BY file_id""")
+
+# --- foreign keys ------------------------------------------------------------------
+
+_LINES_PASSING_RULES = "(SELECT * FROM order_items_kept WHERE id IS NOT NULL AND order_id IS NOT NULL AND product_id IS NOT NULL)"
+FK_SEMI_SQL = with_ctes(_ALL_TAGGED, f"""SELECT file_id, sheet_row, id, order_id FROM {_LINES_PASSING_RULES} l
+WHERE EXISTS (SELECT 1 FROM orders_final o WHERE o.order_id = l.order_id)""")
+FK_ANTI_SQL = with_ctes(_ALL_TAGGED, f"""SELECT file_id, sheet_row, id, order_id, 'orphan_order_id' AS _rejection_reason
+FROM {_LINES_PASSING_RULES} l WHERE NOT EXISTS (SELECT 1 FROM orders_final o WHERE o.order_id = l.order_id)""")
+FK_CHAIN_SQL = with_ctes(_ALL_TAGGED, f"""SELECT file_id, sheet_row, id,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM orders_final o WHERE o.order_id = l.order_id) THEN 'orphan_order_id'
+       WHEN NOT EXISTS (SELECT 1 FROM products_final p WHERE p.product_id = l.product_id) THEN 'orphan_product_id'
+  END AS _rejection_reason
+FROM {_LINES_PASSING_RULES} l""")
+
+# --- multi-upload provenance and the incremental merge ------------------------------
+
+LOAD_MULTI_FILE_SQL = with_ctes(chain("orders"), """SELECT order_id, CAST(file_id AS BIGINT) AS file_id, uploads_seen FROM (
+  SELECT order_id, file_id, row_number() OVER (PARTITION BY order_id ORDER BY modified_at DESC, file_id DESC) AS k
+  FROM orders_tagged WHERE _rejection_reason IS NULL) v
+JOIN (SELECT order_id, count(*) AS uploads_seen FROM orders_tagged WHERE order_id IS NOT NULL GROUP BY order_id) s
+USING (order_id) WHERE k = 1""")
+
+
+def _orders_of(uploads_filter: str, name: str) -> list[str]:
+    """CTEs ``{name}_final``: orders as loaded from the uploads passing ``uploads_filter``."""
+    d = DATASETS["orders"]
+    cols = ",\n    ".join(f"{CASTS[t](f'r.{c}')} AS {c}" for c, t in d["columns"])
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in names("orders") if c != "order_id")
+    whens = " ".join(f"WHEN {c} THEN '{r}'" for c, r in d["rules"])
+    return [f"""{name}_final AS (
+  SELECT {', '.join(names('orders'))} FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY modified_at DESC, file_id DESC) AS k FROM (
+      SELECT *, CASE {whens} END AS reason FROM (
+        SELECT *, CASE WHEN order_id IS NULL THEN 1 ELSE row_number() OVER (
+          PARTITION BY file_id, order_id ORDER BY {order}, sheet_row) END AS rn FROM (
+          SELECT r.file_id, r.sheet_row, u.modified_at, {cols}
+          FROM raw_orders r JOIN uploads u ON r.file_id = u.file_id AND u.dataset = 'orders'
+          WHERE {uploads_filter})) WHERE rn = 1) WHERE reason IS NULL) WHERE k = 1)"""]
+
+
+_RECORDED = ("EXISTS (SELECT 1 FROM processed_files p WHERE p.path = u.path AND p.size_bytes = u.size_bytes "
+             "AND p.modified_at = u.modified_at)")
+_MERGE_CTES = _orders_of(_RECORDED, "target") + _orders_of(f"NOT {_RECORDED}", "source")
+
+UPSERT_SQL = with_ctes(_MERGE_CTES, """SELECT * FROM target_final t
+WHERE NOT EXISTS (SELECT 1 FROM source_final s WHERE s.order_id = t.order_id)
+UNION ALL SELECT * FROM source_final""")
+
+MERGE_CHANGE_SUMMARY_SQL = with_ctes(_MERGE_CTES, """SELECT change, count(*) AS row_count FROM (
+  SELECT CASE WHEN t.order_id IS NULL THEN 'inserted'
+    WHEN s.order_num IS NOT DISTINCT FROM t.order_num AND s.user_id IS NOT DISTINCT FROM t.user_id
+     AND s.order_timestamp IS NOT DISTINCT FROM t.order_timestamp
+     AND s.total_amount IS NOT DISTINCT FROM t.total_amount AND s.date IS NOT DISTINCT FROM t.date
+    THEN 'unchanged' ELSE 'updated' END AS change
+  FROM source_final s LEFT JOIN target_final t USING (order_id)) GROUP BY change""")
+
+PARTITION_MOVES_SQL = with_ctes(_MERGE_CTES, """SELECT s.order_id, t.date AS old_date, s.date AS new_date
+FROM source_final s JOIN target_final t USING (order_id) WHERE s.date IS DISTINCT FROM t.date""")
+
+WRITE_PARTITIONED_SQL = _report("orders", "SELECT date, count(*) AS row_count FROM orders_final GROUP BY date")
+
+def _file_metrics(ds: str) -> str:
+    raw = DATASETS[ds]["raw"]
+    return f"""SELECT u.file_id, u.dataset, coalesce(r.n, 0) AS rows_read,
+  coalesce(r.n, 0) - coalesce(t.n, 0) AS duplicates_dropped, coalesce(t.valid, 0) AS rows_valid,
+  coalesce(t.rejected, 0) AS rows_rejected
+FROM uploads u
+LEFT JOIN (SELECT file_id, count(*) AS n FROM {raw} GROUP BY file_id) r USING (file_id)
+LEFT JOIN (SELECT file_id, count(*) AS n, count(*) FILTER (WHERE _rejection_reason IS NULL) AS valid,
+             count(_rejection_reason) AS rejected FROM {ds}_tagged GROUP BY file_id) t USING (file_id)
+WHERE u.dataset = '{ds}'"""
+
+
+FILE_LOAD_METRICS_SQL = with_ctes(_ALL_TAGGED, "SELECT * FROM (" + "\nUNION ALL\n".join(
+    _file_metrics(ds) for ds in ("products", "orders", "order_items")) + ")")
+
+ITEMS_PER_DAY_SQL = _report("order_items", "SELECT date, count(*) AS lines FROM order_items_final GROUP BY date")
+
+RUN_METRICS_SQL = with_ctes(_ALL_TAGGED, """SELECT dataset, count(*) AS uploads, sum(rows_read) AS rows_read,
+  sum(rows_valid) AS rows_valid, sum(rows_rejected) AS rows_rejected FROM (""" + "\nUNION ALL\n".join(
+    _file_metrics(ds) for ds in ("products", "orders", "order_items")) + """) m
+WHERE NOT EXISTS (SELECT 1 FROM landed_files l JOIN processed_files p
+  ON p.path = l.path AND p.size_bytes = l.size_bytes AND p.modified_at = l.modified_at WHERE l.file_id = m.file_id)
+GROUP BY dataset""")
