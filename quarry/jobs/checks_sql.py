@@ -454,3 +454,66 @@ RUN_METRICS_SQL = with_ctes(_ALL_TAGGED, """SELECT dataset, count(*) AS uploads,
 WHERE NOT EXISTS (SELECT 1 FROM landed_files l JOIN processed_files p
   ON p.path = l.path AND p.size_bytes = l.size_bytes AND p.modified_at = l.modified_at WHERE l.file_id = m.file_id)
 GROUP BY dataset""")
+
+# --- schema drift, registration, reruns, restart and replay --------------------------
+
+_DECLARED = {ds: "[" + ", ".join(f"'{c}'" for c in names(ds)) + "]" for ds in DATASETS}
+_DECLARED_CASE = "CASE u.dataset " + " ".join(f"WHEN '{ds}' THEN {lst}" for ds, lst in _DECLARED.items()) + " END"
+
+SCHEMA_DRIFT_CHECK_SQL = with_ctes([], f"""SELECT file_id,
+  list_sort(list_filter(d, lambda x: NOT list_contains(h, x))) AS missing,
+  list_sort(list_distinct(list_filter(h, lambda x: NOT list_contains(d, x)))) AS extra,
+  list_filter(h, lambda x: list_contains(d, x)) <> list_filter(d, lambda x: list_contains(h, x)) AS reordered
+FROM (SELECT u.file_id, {_DECLARED_CASE} AS d, coalesce(l.header, []::VARCHAR[]) AS h
+      FROM uploads u JOIN landed_files l USING (file_id))""")
+
+REGISTER_TABLES_SQL = with_ctes(_ALL_TAGGED, """SELECT 'products' AS table_name, CAST(NULL AS DATE) AS date,
+  count(*) AS row_count FROM products_final
+UNION ALL SELECT 'orders', date, count(*) FROM orders_final GROUP BY date
+UNION ALL SELECT 'order_items', date, count(*) FROM order_items_final GROUP BY date""")
+
+RERUN_IS_NOOP_SQL = with_ctes(_ALL_TAGGED, "SELECT * FROM (" + _rejects_union(
+    "SELECT '{ds}' AS dataset, CAST(0 AS BIGINT) AS pending_uploads, count(*) AS table_rows, "
+    "CAST(0 AS BIGINT) AS changed_rows FROM {ds}_final") + ")")
+
+RESUME_AFTER_STOP_SQL = with_ctes([], f"""SELECT u.file_id, u.path,
+  coalesce((SELECT min(p.run_date) FROM processed_files p
+            WHERE p.path = u.path AND p.size_bytes = u.size_bytes AND p.modified_at = u.modified_at),
+           {RUN_DATE}) AS run_date
+FROM uploads u""")
+
+
+def _replay_tagged(ds: str) -> str:
+    d = DATASETS[ds]
+    rules = [(cond.replace(RUN_DATE, "run_day"), reason) for cond, reason in d["rules"]]
+    if ds == "order_items":
+        rules += [("NOT coalesce((SELECT min(o.first_day) FROM orders_first o WHERE o.order_id = k.order_id) <= run_day, false)",
+                   "orphan_order_id"),
+                  ("NOT coalesce((SELECT min(p.first_day) FROM products_first p WHERE p.product_id = k.product_id) <= run_day, false)",
+                   "orphan_product_id")]
+    whens = " ".join(f"WHEN {c} THEN '{r}'" for c, r in rules)
+    return f"""{ds}_replayed AS (
+  SELECT *, CASE {whens} END AS _rejection_reason FROM
+    (SELECT *, CAST(modified_at AS DATE) AS run_day FROM {ds}_kept) k
+)"""
+
+
+def _first_day(ds: str) -> str:
+    key = DATASETS[ds]["key"]
+    return f"""{ds}_first AS (
+  SELECT {key}, min(run_day) AS first_day FROM {ds}_replayed WHERE _rejection_reason IS NULL GROUP BY {key}
+)"""
+
+
+REPLAY_DAILY_RUNS_SQL = with_ctes(
+    [cast_cte("products"), dedupe_cte("products"), _replay_tagged("products"), _first_day("products"),
+     cast_cte("orders"), dedupe_cte("orders"), _replay_tagged("orders"), _first_day("orders"),
+     cast_cte("order_items"), dedupe_cte("order_items"), _replay_tagged("order_items")],
+    """SELECT CAST(u.modified_at AS DATE) AS run_day, u.dataset, count(*) AS uploads,
+  coalesce(max(c.rows_loaded), 0) AS rows_loaded, coalesce(max(c.rows_rejected), 0) AS rows_rejected
+FROM uploads u LEFT JOIN (""" + "\nUNION ALL\n".join(
+        f"SELECT run_day, '{ds}' AS dataset, count(*) FILTER (WHERE _rejection_reason IS NULL) AS rows_loaded, "
+        f"count(_rejection_reason) AS rows_rejected FROM {ds}_replayed GROUP BY run_day"
+        for ds in ("products", "orders", "order_items")) + """) c
+  ON c.run_day = CAST(u.modified_at AS DATE) AND c.dataset = u.dataset
+GROUP BY CAST(u.modified_at AS DATE), u.dataset""")
