@@ -42,12 +42,27 @@ def existence_flag(child: DataFrame, parent: DataFrame, child_col: str, parent_c
 
     The parent key set is deduplicated unless ``parent_unique`` says it already
     is (a curated table is unique by key), so the left join never multiplies
-    child rows.
+    child rows.  Strategy, cheapest first:
+
+    1. the parent key set is small: broadcast it;
+    2. the parent is large but the child's distinct keys are few (an
+       incremental batch against a table that keeps growing): broadcast the
+       child's keys to cut the parent down to the keys that can match, then
+       broadcast that remainder - the parent is scanned (one column) but
+       never shuffled;
+    3. both are large: sort-merge left join, with adaptive skew handling.
     """
+    limit = broadcast_row_limit(child)
     keys = parent.select(F.col(parent_col).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
     if not parent_unique:
         keys = keys.distinct()
-    keys = checked_broadcast(keys.withColumn("_parent_hit", F.lit(True)))
+    if keys.limit(limit + 1).count() > limit:
+        wanted = child.select(F.col(child_col).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
+        if wanted.limit(limit + 1).count() <= limit:
+            keys = F.broadcast(keys.join(F.broadcast(wanted), "_parent_key", "left_semi"))
+    else:
+        keys = F.broadcast(keys)
+    keys = keys.withColumn("_parent_hit", F.lit(True))
     return (
         child.join(keys, child[child_col] == keys["_parent_key"], "left")
         .withColumn(flag, F.coalesce(F.col("_parent_hit"), F.lit(False)))

@@ -145,7 +145,10 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, schema: Stru
     source_keys = source.select(*keys)
     for k in keys:
         source_keys = source_keys.where(F.col(k).isNotNull())
-    matched_parts = target.select(*keys, *pcols).join(source_keys, keys, "left_semi").select(*pcols)
+    # A daily batch is small next to the table: its keys are broadcast (after a
+    # size check), so finding matched rows scans two columns and shuffles nothing.
+    matched_parts = (target.select(*keys, *pcols).join(checked_broadcast(source_keys), keys, "left_semi")
+                     .select(*pcols))
     touched_rows = source.select(*pcols).union(matched_parts).distinct().collect()
     touched = [tuple(r) for r in touched_rows]
 

@@ -155,3 +155,25 @@ def test_checked_broadcast_respects_bound(spark):
     assert "broadcast" in hinted.lower()
     unhinted = joins.checked_broadcast(small, 4)._jdf.queryExecution().analyzed().toString()
     assert "broadcast" not in unhinted.lower()
+
+
+def test_existence_flag_strategies_agree(spark):
+    parent = spark.createDataFrame([(k,) for k in range(10)], "k int")
+    few = spark.createDataFrame([(1, 3), (2, 3), (3, 42), (4, None)], "id int, k int")
+    many = spark.createDataFrame([(i, i) for i in range(8)] + [(99, 42)], "id int, k int")
+    expected_few = [(1, True), (2, True), (3, False), (4, False)]
+    expected_many = [(i, True) for i in range(8)] + [(99, False)]
+    spark.conf.set("quarry.broadcast.maxRows", "3")
+    try:
+        # Parent too large to broadcast, batch keys few: parent cut down by the batch keys.
+        flagged = joins.existence_flag(few, parent, "k", "k", "has")
+        assert sorted((r.id, r.has) for r in flagged.collect()) == expected_few
+        plan = flagged._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan
+        # Both large: shuffle join.
+        flagged = joins.existence_flag(many, parent, "k", "k", "has")
+        assert sorted((r.id, r.has) for r in flagged.collect()) == expected_many
+    finally:
+        spark.conf.unset("quarry.broadcast.maxRows")
+    flagged = joins.existence_flag(few, parent, "k", "k", "has")
+    assert sorted((r.id, r.has) for r in flagged.collect()) == expected_few
