@@ -166,26 +166,36 @@ def read_sheet_rows(content: bytes, sheet: str | int | None = None) -> Iterator[
                 el.clear()
 
 
-def decode_workbook(content: bytes, columns: list[str], sheet: str | int | None = None) -> list[tuple]:
+def iter_workbook_rows(content: bytes, columns: list[str], sheet: str | int | None = None) -> Iterator[tuple]:
     """Data rows of one workbook as (sheet_row, *columns) bound by the header in row 1."""
     header: dict[str, int] | None = None
-    out = []
     for number, cells in read_sheet_rows(content, sheet):
         if header is None:
             header = {name: col for col, name in cells.items()}
             continue
-        out.append((number, *[cells.get(header[c]) if c in header else None for c in columns]))
-    return out
+        yield (number, *[cells.get(header[c]) if c in header else None for c in columns])
+
+
+def decode_workbook(content: bytes, columns: list[str], sheet: str | int | None = None) -> list[tuple]:
+    return list(iter_workbook_rows(content, columns, sheet))
+
+
+ROWS_PER_BATCH = 50_000
 
 
 def read_xlsx(spark: SparkSession, location: str | list[str], columns: list[str],
               sheet: str | int | None = None) -> DataFrame:
-    """Read one sheet of every ``*.xlsx`` under ``location`` as text: path, sheet_row, ``columns``."""
+    """Read one sheet of every ``*.xlsx`` under ``location`` as text: path, sheet_row, ``columns``.
+
+    Rows leave the decoder in batches of ``ROWS_PER_BATCH``, so a large sheet
+    is never held in the Python worker as a whole.
+    """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(location).select("path", "content"))
     schema = StructType([StructField("path", StringType()), StructField("sheet_row", IntegerType())]
                         + [StructField(c, StringType()) for c in columns])
     names = list(columns)
+    out_columns = ["path", "sheet_row", *names]
     # Python workers need not have this library installed: the decoder
     # travels with the task, pickled by value.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -193,8 +203,13 @@ def read_xlsx(spark: SparkSession, location: str | list[str], columns: list[str]
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
-                rows = decode_workbook(bytes(content), names, sheet)
-                yield pd.DataFrame([(path, *r) for r in rows], columns=["path", "sheet_row", *names],
-                                   dtype=object)
+                chunk = []
+                for row in iter_workbook_rows(bytes(content), names, sheet):
+                    chunk.append((path, *row))
+                    if len(chunk) >= ROWS_PER_BATCH:
+                        yield pd.DataFrame(chunk, columns=out_columns, dtype=object)
+                        chunk = []
+                if chunk:
+                    yield pd.DataFrame(chunk, columns=out_columns, dtype=object)
 
     return files.mapInPandas(decode, schema)
