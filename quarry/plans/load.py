@@ -140,9 +140,18 @@ def apply_uploads(spark: SparkSession, wh: Warehouse, spec: DatasetSpec, raw: Da
     result = upsert_table(spark, curated_rows(tagged, spec), wh.table_path(spec.name), spec.schema,
                           [spec.key], spec.partition_by, wh.staging(f"{spec.name}-merge"),
                           check_unique=False)
-    written = write_rejects(reject_rows(tagged, spec), wh.rejects_path(spec.name, run_date, batch))
-    wh.record_metrics(upload_metrics(raw.select("file_id"), mine, tagged, spec), run_date, batch)
+    # One row per upload: small enough to hold, and it tells whether there are rejects at all.
+    metrics = upload_metrics(raw.select("file_id"), mine, tagged, spec).collect()
+    written = False
+    if sum(r["rows_rejected"] for r in metrics) > 0:
+        written = write_rejects(reject_rows(tagged, spec), wh.rejects_path(spec.name, run_date, batch))
+    wh.record_metrics(spark.createDataFrame(metrics, upload_metrics_schema()), run_date, batch)
     wh.record_uploads(archive_plan(mine.select("file_id", "dataset", "path", "size_bytes", "modified_at"),
                                    run_date), run_date, batch)
     remove_own_path(spark, staged_path)
     return BatchOutcome(spec.name, batch, n_uploads, result, written)
+
+
+def upload_metrics_schema() -> str:
+    return ("file_id bigint, dataset string, rows_read bigint, duplicates_dropped bigint, "
+            "rows_valid bigint, rows_rejected bigint")

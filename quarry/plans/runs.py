@@ -13,6 +13,7 @@ import datetime as dt
 import hashlib
 import pathlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from quarry.plans.retail import LOAD_ORDER, RAW_TABLES, SPECS, spec_for
 from quarry.session import checkpoint_root, input_fingerprint, path_exists, read_text, write_text
 from quarry.sinks.tables import register_table
 from quarry.sinks.warehouse import Warehouse
-from quarry.sources.raw import LISTING, MANIFEST, RawZone
+from quarry.sources.raw import LISTING, RawZone
 from quarry.sources.uploads import pending_files
 
 
@@ -37,20 +38,45 @@ def pending_uploads(zone: RawZone, wh: Warehouse) -> DataFrame:
     return pending_files(zone.uploads(SPECS), wh.manifest())
 
 
+def load_waves(names: list[str]) -> list[list[str]]:
+    """Group datasets into waves: a dataset runs after every parent it references."""
+    waves: list[list[str]] = []
+    placed: dict[str, int] = {}
+    for name in names:
+        parents = [fk.parent for fk in SPECS[name].foreign_keys if fk.parent in names]
+        level = 1 + max((placed[p] for p in parents), default=-1)
+        placed[name] = level
+        while len(waves) <= level:
+            waves.append([])
+        waves[level].append(name)
+    return waves
+
+
 def run_loads(spark: SparkSession, zone: RawZone, wh: Warehouse, run_date: dt.date,
               datasets: list[str] | tuple[str, ...] | None = None,
               as_of: dt.date | None = None, register: bool = False) -> list[BatchOutcome]:
     """Load the pending uploads of ``datasets`` (default: all three) into ``wh``.
 
-    A failing parent load raises before its children start.
+    Datasets without a dependency between them (the catalogue and the orders)
+    load at the same time as concurrent Spark jobs; a child loads only after
+    all its parents are stored, and a failing parent raises before any of its
+    children start.
     """
     names = ordered_datasets(datasets)
     pending = pending_uploads(zone, wh).cache()
+    outcomes: list[BatchOutcome] = []
     try:
-        outcomes = []
-        for name in names:
-            outcomes.append(apply_uploads(spark, wh, SPECS[name], zone.table(RAW_TABLES[name]), pending,
-                                          run_date, SPECS, as_of=as_of))
+        for wave in load_waves(names):
+            def load_one(name: str) -> BatchOutcome:
+                return apply_uploads(spark, wh, SPECS[name], zone.table(RAW_TABLES[name]), pending,
+                                     run_date, SPECS, as_of=as_of)
+
+            if len(wave) == 1:
+                outcomes.append(load_one(wave[0]))
+                continue
+            with ThreadPoolExecutor(max_workers=len(wave)) as pool:
+                futures = [pool.submit(load_one, name) for name in wave]
+                outcomes.extend(f.result() for f in futures)
     finally:
         pending.unpersist()
     if register:
@@ -106,7 +132,3 @@ def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
     root = f"{checkpoint_root(spark)}/quarry-{label}/{uuid.uuid4().hex[:12]}"
     assert not path_exists(spark, root)
     return Warehouse(spark, root)
-
-
-def manifest_table(zone: RawZone) -> DataFrame:
-    return zone.table(MANIFEST)
