@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -103,15 +102,6 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, hsrc = _fs_and_path(spark, src)
-    _, hdst = _fs_and_path(spark, dst)
-    parent = hdst.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(hsrc, hdst))
-
-
 def input_fingerprint(spark: SparkSession, folder: str, names: list[str]) -> str:
     """Stable digest of the named inputs' listing (name, length, modification time)."""
     h = hashlib.sha1()
@@ -129,8 +119,3 @@ def input_fingerprint(spark: SparkSession, folder: str, names: list[str]) -> str
             h.update(f"{name}:{st.getLen()}:{st.getModificationTime()}".encode())
     h.update(folder.encode())
     return h.hexdigest()[:16]
-
-
-def new_run_folder(spark: SparkSession, kind: str) -> str:
-    """A fresh, uniquely named folder below the checkpoint root."""
-    return f"{checkpoint_root(spark)}/quarry-{kind}/{uuid.uuid4().hex[:12]}"

@@ -14,7 +14,6 @@ half-published merge.
 from __future__ import annotations
 
 import datetime as dt
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -207,16 +206,30 @@ def write_table_from_staging(spark: SparkSession, staging: str, path: str, schem
      .partitionBy(*partition_by).parquet(path))
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Storage location of catalog table ``name``, or None when it is not registered."""
+    if not spark.catalog.tableExists(name):
+        return None
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
+        if row["col_name"] == "Location":
+            return row["data_type"]
+    return None
+
+
 def register_table(spark: SparkSession, name: str, path: str, schema: StructType,
                    partition_by: tuple[str, ...] | list[str] = ()) -> None:
-    """Create the catalog table over ``path`` if absent and discover all its partitions."""
+    """Point catalog table ``name`` at ``path`` and discover all its partitions.
+
+    Registering again is harmless.  A name registered over another location
+    is re-pointed: the old entry is an external table, so dropping it leaves
+    its files untouched.
+    """
+    current = table_location(spark, name)
+    if current is not None and current.rstrip("/").removeprefix("file:") != path.rstrip("/").removeprefix("file:"):
+        spark.sql(f"DROP TABLE {name}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parts} LOCATION '{path}'")
     if partition_by:
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
-
-
-def ceil_files(rows: int, rows_per_file: int = 1_000_000) -> int:
-    return max(1, math.ceil(rows / rows_per_file))

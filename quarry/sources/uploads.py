@@ -46,11 +46,6 @@ def discover_files(landed: DataFrame, specs: dict[str, DatasetSpec],
     return landed.where(is_loadable(specs)).select(*UPLOAD_COLUMNS, *extra)
 
 
-def recorded_identities(manifest: DataFrame) -> DataFrame:
-    """Distinct (path, size, modification time) triples the manifest has recorded."""
-    return manifest.select(*IDENTITY).distinct()
-
-
 def pending_files(uploads: DataFrame, manifest: DataFrame) -> DataFrame:
     """Uploads whose (path, size, modification time) the manifest has not recorded.
 
@@ -64,11 +59,10 @@ def archive_plan(pending: DataFrame, run_date: dt.date) -> DataFrame:
     """Where each loaded upload is archived, and whether two different paths collide there."""
     planned = pending.withColumn(
         "archive_path", F.concat_ws("/", F.lit("archived"), F.lit(run_date.isoformat()), basename()))
+    # Two different paths share the destination exactly when the least and the
+    # greatest path there differ: constant memory however many uploads collide.
     w = Window.partitionBy("archive_path")
-    return planned.withColumn(
-        "collides",
-        F.size(F.collect_set("path").over(w)) > 1,
-    )
+    return planned.withColumn("collides", F.min("path").over(w) != F.max("path").over(w))
 
 
 def volume_drops(uploads: DataFrame, ratio: float = 0.5) -> DataFrame:
