@@ -126,16 +126,24 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, schema: Stru
     duplicate-key check for a source that is unique by construction.
     """
     source = source.select(*schema.fieldNames())
-    if check_unique and not duplicate_keys(source, keys).isEmpty():
-        raise ValueError(f"source holds duplicate keys on {keys}; merge needs one row per key")
     if not table_exists(spark, path):
+        if check_unique and not duplicate_keys(source, keys).isEmpty():
+            raise ValueError(f"source holds duplicate keys on {keys}; merge needs one row per key")
         write_table(source, path, partition_by, spread_by=keys)
         return UpsertResult(True, (), ())
 
+    # The batch is used several times below (key check, matched partitions,
+    # merge): stage it once so its lineage is computed once.
+    source.write.mode("overwrite").options(**COMMIT_OPTIONS).parquet(f"{staging}/source")
+    source = read_table(spark, f"{staging}/source", schema)
+    if check_unique and not duplicate_keys(source, keys).isEmpty():
+        remove_own_path(spark, staging)
+        raise ValueError(f"source holds duplicate keys on {keys}; merge needs one row per key")
+
     target = read_table(spark, path, schema)
     if not partition_by:
-        write_table(merge_frames(target, source, keys), staging)
-        write_table(read_table(spark, staging, schema), path)
+        write_table(merge_frames(target, source, keys), f"{staging}/merged")
+        write_table(read_table(spark, f"{staging}/merged", schema), path)
         remove_own_path(spark, staging)
         return UpsertResult(False, ((),), ())
 
@@ -152,9 +160,9 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, schema: Stru
     touched = [tuple(r) for r in touched_rows]
 
     merged = merge_frames(target.where(partition_filter(pcols, touched)), source, keys)
-    write_table(merged, staging, pcols, spread_by=keys)
-    staged = read_table(spark, staging, schema)
-    write_table_from_staging(spark, staging, path, schema, pcols)
+    write_table(merged, f"{staging}/merged", pcols, spread_by=keys)
+    staged = read_table(spark, f"{staging}/merged", schema)
+    write_table_from_staging(spark, f"{staging}/merged", path, schema, pcols)
 
     present = {tuple(r) for r in staged.select(*pcols).distinct().collect()}
     emptied = [t for t in touched if t not in present]
