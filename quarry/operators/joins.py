@@ -37,7 +37,7 @@ def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
 
 
 def existence_flag(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str,
-                   flag: str, parent_unique: bool = True) -> DataFrame:
+                   flag: str, parent_unique: bool = True, parent_rows: int | None = None) -> DataFrame:
     """``child`` plus ``flag``: TRUE when ``child_col`` equals some ``parent_col`` value.
 
     The parent key set is deduplicated unless ``parent_unique`` says it already
@@ -51,12 +51,16 @@ def existence_flag(child: DataFrame, parent: DataFrame, child_col: str, parent_c
        broadcast that remainder - the parent is scanned (one column) but
        never shuffled;
     3. both are large: sort-merge left join, with adaptive skew handling.
+
+    ``parent_rows``, an upper bound of the parent's rows known without a scan
+    (for a stored table, from its load metrics), replaces counting the parent.
     """
     limit = broadcast_row_limit(child)
     keys = parent.select(F.col(parent_col).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
     if not parent_unique:
         keys = keys.distinct()
-    if keys.limit(limit + 1).count() > limit:
+    parent_large = (parent_rows > limit) if parent_rows is not None else keys.limit(limit + 1).count() > limit
+    if parent_large:
         wanted = child.select(F.col(child_col).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
         if wanted.limit(limit + 1).count() <= limit:
             keys = F.broadcast(keys.join(F.broadcast(wanted), "_parent_key", "left_semi"))

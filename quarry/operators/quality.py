@@ -31,12 +31,14 @@ def rule_checks(spec: DatasetSpec, as_of: dt.date | None) -> list[tuple[Column,
 
 
 def tag_rows(df: DataFrame, spec: DatasetSpec, as_of: dt.date | None,
-             parents: dict[str, DataFrame] | None = None) -> DataFrame:
+             parents: dict[str, DataFrame] | None = None,
+             parent_rows: dict[str, int] | None = None) -> DataFrame:
     """``df`` plus ``_rejection_reason``: rules first, in order, then foreign keys in order.
 
     ``parents`` maps a parent dataset name to its stored table (only the key
-    column is read).  A row breaking a rule is never reported as an orphan,
-    and a row missing several parents gets the first foreign key's reason.
+    column is read); ``parent_rows`` optionally bounds their sizes without a
+    scan.  A row breaking a rule is never reported as an orphan, and a row
+    missing several parents gets the first foreign key's reason.
     """
     checks = rule_checks(spec, as_of)
     flags = []
@@ -44,7 +46,8 @@ def tag_rows(df: DataFrame, spec: DatasetSpec, as_of: dt.date | None,
         if parents is None or fk.parent not in parents:
             raise ValueError(f"{spec.name} needs the stored {fk.parent} table as a parent")
         flag = f"_has_parent_{i}"
-        df = existence_flag(df, parents[fk.parent], fk.column, fk.parent_column, flag)
+        df = existence_flag(df, parents[fk.parent], fk.column, fk.parent_column, flag,
+                            parent_rows=(parent_rows or {}).get(fk.parent))
         flags.append(flag)
         checks.append((~F.col(flag), fk.reason))
     return df.withColumn(REASON, first_failure(checks)).drop(*flags)

@@ -51,8 +51,8 @@ def dedupe(conformed: DataFrame, spec: DatasetSpec) -> DataFrame:
 
 
 def tag(survivors: DataFrame, spec: DatasetSpec, as_of: dt.date | None,
-        parents: dict[str, DataFrame] | None = None) -> DataFrame:
-    return tag_rows(survivors, spec, as_of, parents)
+        parents: dict[str, DataFrame] | None = None, parent_rows: dict[str, int] | None = None) -> DataFrame:
+    return tag_rows(survivors, spec, as_of, parents, parent_rows)
 
 
 def curated_rows(tagged: DataFrame, spec: DatasetSpec) -> DataFrame:
@@ -100,9 +100,10 @@ def parent_tables(wh: Warehouse, spec: DatasetSpec, specs: dict[str, DatasetSpec
 
 
 def tagged_rows(raw: DataFrame, uploads: DataFrame, spec: DatasetSpec, as_of: dt.date | None,
-                parents: dict[str, DataFrame] | None = None) -> DataFrame:
+                parents: dict[str, DataFrame] | None = None,
+                parent_rows: dict[str, int] | None = None) -> DataFrame:
     """Lazy plan: cast, dedupe and tag every landed row of ``uploads``."""
-    return tag(dedupe(conform(raw, uploads, spec), spec), spec, as_of, parents)
+    return tag(dedupe(conform(raw, uploads, spec), spec), spec, as_of, parents, parent_rows)
 
 
 @dataclass(frozen=True)
@@ -132,7 +133,8 @@ def apply_uploads(spark: SparkSession, wh: Warehouse, spec: DatasetSpec, raw: Da
         return BatchOutcome(spec.name, batch, 0, None, False)
 
     parents = parent_tables(wh, spec, specs) if spec.foreign_keys else None
-    tagged_plan = tagged_rows(raw, mine, spec, as_of, parents)
+    bounds = {name: wh.row_bound(name) for name in parents} if parents else None
+    tagged_plan = tagged_rows(raw, mine, spec, as_of, parents, bounds)
     staged_path = wh.staging(f"{spec.name}-tagged")
     tagged_plan.write.mode("overwrite").parquet(staged_path)
     tagged = spark.read.parquet(staged_path)

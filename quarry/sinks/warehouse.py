@@ -101,6 +101,17 @@ class Warehouse:
         committed = self.manifest().select("batch", "file_id").distinct()
         return self.metrics().join(committed, ["batch", "file_id"], "left_semi")
 
+    def row_bound(self, dataset: str) -> int | None:
+        """Upper bound of the rows stored for ``dataset``: the valid rows its loads recorded.
+
+        Read from the small per-upload metrics table, so size decisions about a
+        large table (may it be broadcast?) cost no scan of the table itself.
+        None when no load of ``dataset`` has recorded metrics (bound unknown).
+        """
+        row = (self.committed_metrics().where(F.col("dataset") == dataset)
+               .agg(F.sum("rows_valid").alias("n"), F.count(F.lit(1)).alias("uploads")).collect()[0])
+        return int(row["n"] or 0) if row["uploads"] else None
+
     def record_uploads(self, planned: DataFrame, run_date: dt.date, batch: str) -> None:
         """Record uploads whose tables and rejects are written, in the batch's own folder.
 
