@@ -35,7 +35,6 @@ from pyspark.sql.types import (
 INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
 DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$|^[0-9]{4}(-[0-9]{2})?$"
-DATE_PART = r"^([0-9]{4}(-[0-9]{2}(-[0-9]{2})?)?)"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
@@ -43,14 +42,19 @@ def _trimmed(c: Column | str) -> Column:
     return F.trim(F.col(c) if isinstance(c, str) else c)
 
 
+def _integer_part(t: Column) -> Column:
+    # Only called on text that matched INT_TEXT: the integer part is everything before '.'.
+    return F.substring_index(t, ".", 1)
+
+
 def to_int(c: Column | str) -> Column:
     t = _trimmed(c)
-    return F.when(t.rlike(INT_TEXT), F.regexp_extract(t, INT_TEXT, 1).try_cast("int"))
+    return F.when(t.rlike(INT_TEXT), _integer_part(t).try_cast("int"))
 
 
 def to_long(c: Column | str) -> Column:
     t = _trimmed(c)
-    return F.when(t.rlike(INT_TEXT), F.regexp_extract(t, INT_TEXT, 1).try_cast("bigint"))
+    return F.when(t.rlike(INT_TEXT), _integer_part(t).try_cast("bigint"))
 
 
 def to_double(c: Column | str) -> Column:
@@ -60,7 +64,9 @@ def to_double(c: Column | str) -> Column:
 
 def to_date(c: Column | str) -> Column:
     t = _trimmed(c)
-    return F.when(t.rlike(DATE_TEXT), F.regexp_extract(t, DATE_PART, 1).try_cast("date"))
+    # Text matching DATE_TEXT starts with YYYY, YYYY-MM or YYYY-MM-DD: its first
+    # ten characters are exactly the date part.
+    return F.when(t.rlike(DATE_TEXT), F.substring(t, 1, 10).try_cast("date"))
 
 
 def to_timestamp(c: Column | str) -> Column:
