@@ -14,7 +14,7 @@ from quarry.plans.retail import ORDERS
 
 AS_OF = dt.date(2025, 7, 1)
 
-# Cell vocabularies, including the odd shapes landed files carry.
+# Cell vocabularies made up for the test, including the odd shapes landed files carry.
 ORDER_IDS = [None, "1", "2", "3", " 2 ", "2.0", "x"]
 USERS = [None, "7", "8", "8.0"]
 AMOUNTS = [None, "5.00", "-1.50", "0", "N/A", "12.5", "1,000.00"]
