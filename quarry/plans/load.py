@@ -35,13 +35,13 @@ from quarry.spec import DatasetSpec
 RECENCY = ("modified_at", "file_id")
 
 
-def conform(raw: DataFrame, uploads: DataFrame, spec: DatasetSpec) -> DataFrame:
+def conform(raw: DataFrame, uploads: DataFrame, spec: DatasetSpec, upload_count: int | None = None) -> DataFrame:
     """Every landed row of the given uploads, cells cast to declared types by name.
 
     Columns: file_id, the row position, modified_at, then the declared columns.
     Undeclared columns (such as an extra ``channel``) are not kept.
     """
-    rows = landed_rows(raw, uploads, spec)
+    rows = landed_rows(raw, uploads, spec, upload_count)
     return cast_columns(rows, list(spec.columns), keep=["file_id", spec.row_column, "modified_at"])
 
 
@@ -101,9 +101,9 @@ def parent_tables(wh: Warehouse, spec: DatasetSpec, specs: dict[str, DatasetSpec
 
 def tagged_rows(raw: DataFrame, uploads: DataFrame, spec: DatasetSpec, as_of: dt.date | None,
                 parents: dict[str, DataFrame] | None = None,
-                parent_rows: dict[str, int] | None = None) -> DataFrame:
+                parent_rows: dict[str, int] | None = None, upload_count: int | None = None) -> DataFrame:
     """Lazy plan: cast, dedupe and tag every landed row of ``uploads``."""
-    return tag(dedupe(conform(raw, uploads, spec), spec), spec, as_of, parents, parent_rows)
+    return tag(dedupe(conform(raw, uploads, spec, upload_count), spec), spec, as_of, parents, parent_rows)
 
 
 @dataclass(frozen=True)
@@ -134,7 +134,7 @@ def apply_uploads(spark: SparkSession, wh: Warehouse, spec: DatasetSpec, raw: Da
 
     parents = parent_tables(wh, spec, specs) if spec.foreign_keys else None
     bounds = {name: wh.row_bound(name) for name in parents} if parents else None
-    tagged_plan = tagged_rows(raw, mine, spec, as_of, parents, bounds)
+    tagged_plan = tagged_rows(raw, mine, spec, as_of, parents, bounds, upload_count=n_uploads)
     staged_path = wh.staging(f"{spec.name}-tagged")
     tagged_plan.write.mode("overwrite").parquet(staged_path)
     tagged = spark.read.parquet(staged_path)

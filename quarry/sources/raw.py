@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import checked_broadcast
+from quarry.operators.joins import broadcast_row_limit, checked_broadcast
 from quarry.spec import DatasetSpec
 from quarry.sources import uploads as up
 
@@ -61,11 +61,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def landed_rows(raw: DataFrame, uploads: DataFrame, spec: DatasetSpec) -> DataFrame:
+def landed_rows(raw: DataFrame, uploads: DataFrame, spec: DatasetSpec,
+                upload_count: int | None = None) -> DataFrame:
     """Raw rows of the given uploads of ``spec``'s dataset, with each upload's modification time.
 
     The upload listing grows with the number of files, not rows; it is
-    broadcast only after its size is checked.
+    broadcast only after its size is checked (``upload_count``, when the
+    caller has already counted the uploads, saves counting them again).
     """
     meta = uploads.where(F.col("dataset") == spec.name).select("file_id", "modified_at")
+    if upload_count is not None and upload_count <= broadcast_row_limit(meta):
+        return raw.join(F.broadcast(meta), "file_id", "inner")
     return raw.join(checked_broadcast(meta), "file_id", "inner")
