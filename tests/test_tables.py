@@ -169,3 +169,11 @@ def test_partition_filter_reaches_the_scan(spark):
     assert "PartitionFilters: [isnotnull(date" in plan and "2025-04-01" in plan
     only_id = tables.read_table(spark, path, SCHEMA).select("id")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<id:int>" in only_id
+
+
+def test_small_batch_merges_without_shuffling_the_table(spark):
+    target = spark.range(5000).select(F.col("id").cast("int").alias("id"), F.lit("v").alias("v"),
+                                      F.lit(D1).alias("date"))
+    batch = spark.createDataFrame([(1, "new", D2)], SCHEMA)
+    plan = merge_frames(target, batch, ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
