@@ -517,3 +517,17 @@ FROM uploads u LEFT JOIN (""" + "\nUNION ALL\n".join(
         for ds in ("products", "orders", "order_items")) + """) c
   ON c.run_day = CAST(u.modified_at AS DATE) AND c.dataset = u.dataset
 GROUP BY CAST(u.modified_at AS DATE), u.dataset""")
+
+# revenue_pct = round(100 * rev / month revenue, 2), half away from zero, in integer arithmetic on
+# both sums scaled to 10^-12 units.
+TOP_USERS_BY_REVENUE_SQL = _report("orders", """SELECT month, CAST(rank AS INTEGER) AS rank, user_id, orders,
+  CAST(round(rev, 2) AS DOUBLE) AS revenue,
+  CASE WHEN month_units <> 0 THEN CAST(sign(rev_units) * ((abs(rev_units) * 20000 + abs(month_units))
+       // (2 * abs(month_units))) AS DOUBLE) / 100 END AS revenue_pct
+FROM (SELECT *, CAST(rev * 1000000000000 AS HUGEINT) AS rev_units,
+        CAST(sum(rev) OVER (PARTITION BY month) * 1000000000000 AS HUGEINT) AS month_units,
+        row_number() OVER (PARTITION BY month ORDER BY rev DESC, user_id) AS rank
+      FROM (SELECT CAST(date_trunc('month', date) AS DATE) AS month, user_id, count(*) AS orders,
+              sum(CAST(total_amount AS DECIMAL(38,12))) AS rev
+            FROM orders_final WHERE total_amount IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 10""")

@@ -93,3 +93,8 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 def approx_frequent_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products holding at least 1% of all stored order lines, with their share."""
     return r.frequent_products(table(spark, source_dir, "order_items"))
+
+
+def top_users_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten biggest buyers of every month by revenue, with their share of the month."""
+    return r.top_users_by_revenue(table(spark, source_dir, "orders"))

@@ -215,3 +215,22 @@ def frequent_products(items: DataFrame, min_share_pct: float = 1.0) -> DataFrame
     per = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     return (per.select("product_id", (F.lit(100.0) * F.col("_n") / F.lit(total)).alias("share_pct"))
             .where(F.col("share_pct") >= F.lit(min_share_pct)))
+
+
+def top_users_by_revenue(orders: DataFrame, k: int = 10) -> DataFrame:
+    """Per calendar month, the ``k`` users with the most revenue and their share of it.
+
+    Revenue per (month, user) is aggregated map-side first; the ranking window
+    then sees one row per user and month, and a partial window limit keeps a
+    month with millions of buyers from reaching one task whole.
+    """
+    per_user = (orders.where(F.col("total_amount").isNotNull())
+                .groupBy(F.trunc("date", "month").alias("month"), "user_id")
+                .agg(F.sum(exact_money("total_amount")).alias("_rev"), F.count(F.lit(1)).alias("orders")))
+    per_month = per_user.groupBy("month").agg(F.sum("_rev").alias("_month_rev"))
+    w = Window.partitionBy("month").orderBy(F.col("_rev").desc(), F.col("user_id").asc())
+    top = per_user.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    share = F.when(F.col("_month_rev") != 0, F.round(F.col("_rev") * 100 / F.col("_month_rev"), 2))
+    return (top.join(per_month, "month", "inner")
+            .select("month", F.col("rank").cast("int"), "user_id", F.col("orders").cast("bigint"),
+                    F.round("_rev", 2).cast("double").alias("revenue"), share.cast("double").alias("revenue_pct")))
