@@ -531,3 +531,12 @@ FROM (SELECT *, CAST(rev * 1000000000000 AS HUGEINT) AS rev_units,
               sum(CAST(total_amount AS DECIMAL(38,12))) AS rev
             FROM orders_final WHERE total_amount IS NOT NULL GROUP BY 1, 2))
 WHERE rank <= 10""")
+
+
+DUPLICATE_COPY_RATE_SQL = with_ctes([], "SELECT * FROM (" + "\nUNION ALL\n".join(
+    f"""SELECT r.file_id, u.dataset, count(*) AS rows_read,
+  count(*) - count(DISTINCT ({', '.join('r.' + c for c in names(ds))})) AS exact_repeats,
+  {exact_round_ratio(f"count(*) - count(DISTINCT ({', '.join('r.' + c for c in names(ds))}))", "count(*)", 2, scale_num=100)}
+    AS repeat_pct
+FROM {DATASETS[ds]['raw']} r JOIN uploads u ON r.file_id = u.file_id AND u.dataset = '{ds}'
+GROUP BY r.file_id, u.dataset""" for ds in ("products", "orders", "order_items")) + ")")

@@ -11,7 +11,7 @@ from quarry.jobs.common import RUN_DATE, table, warehouse, zone
 from quarry.operators.joins import checked_broadcast
 from quarry.operators.quality import REASON
 from quarry.plans import load
-from quarry.plans.retail import ORDER_ITEMS, ORDERS, SPECS
+from quarry.plans.retail import ORDER_ITEMS, ORDERS, RAW_TABLES, SPECS
 
 
 def department_id_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,3 +68,28 @@ def late_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     wait = F.datediff(F.to_date("_order_arrival"), F.to_date("modified_at"))
     return (joined.groupBy("date").agg(F.count(F.lit(1)).alias("lines_early"), F.max(wait).alias("max_wait_days"))
             .select("date", F.col("lines_early").cast("bigint"), F.col("max_wait_days").cast("int")))
+
+
+def duplicate_copy_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per upload: rows read, rows that exactly repeat another row of the same upload, and their share.
+
+    A repeat has every text cell equal (NULL equal to NULL) to another row of
+    the upload; tracking the share over time shows an exporter going wrong.
+    One aggregation per raw table with a distinct count of whole rows.
+    """
+    z = zone(spark, source_dir)
+    uploads = checked_broadcast(z.uploads(SPECS).select("file_id", "dataset"))
+    parts = []
+    for name, spec in SPECS.items():
+        raw = z.table(RAW_TABLES[name])
+        cells = F.struct(*spec.column_names)
+        per = raw.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_read"),
+                                         F.countDistinct(cells).alias("_distinct"))
+        parts.append(per.join(uploads.where(F.col("dataset") == name), "file_id", "inner"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    repeats = F.col("rows_read") - F.col("_distinct")
+    pct = F.round(repeats.cast("decimal(20,0)") * 100 / F.col("rows_read").cast("decimal(20,0)"), 2)
+    return out.select("file_id", "dataset", F.col("rows_read").cast("bigint"),
+                      repeats.cast("bigint").alias("exact_repeats"), pct.cast("double").alias("repeat_pct"))
