@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 
 #: Pieces packed together, and ids kept meanwhile.
 GROUP = 50_000
-GROUP_TOKENS = 30_000_000
+GROUP_TOKENS = 8_000_000
+#: Characters of text tokenised at a time, words handed to the tokenizer at a time, rows returned at a time.
+CHARS, WORDS, ROWS = 2_000_000, 20_000, 2_000
 #: Words whose token ids a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 @dataclass(frozen=True)
@@ -55,14 +57,22 @@ class WordTokenizer:
 
     def encode(self, texts: pd.Series) -> Iterator[np.ndarray]:
         """The ids of each text, without special tokens; none for NULL."""
-        words = pc.ascii_split_whitespace(pa.array(texts.fillna(""), pa.large_string()))
+        texts = texts.fillna("")
+        block = texts.str.len().cumsum() // CHARS
+        for _, some in texts.groupby(block, sort=False):
+            yield from self._encode(some)
+
+    def _encode(self, texts: pd.Series) -> Iterator[np.ndarray]:
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
             self.known, new = {}, distinct
-        fresh = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (np.array(e.ids, np.uint32) for e in fresh)))
+        for at in range(0, len(new), WORDS):
+            some = new[at:at + WORDS]
+            fresh = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update(zip(some, (np.array(e.ids, np.uint32) for e in fresh)))
         parts = [self.known[w] for w in distinct]
         length = np.array([len(p) for p in parts], np.int64)
         start = np.cumsum(length) - length
@@ -131,14 +141,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: Capacity = Capacit
         words, pieces, tokens = WordTokenizer(tokenizer), [], 0
         first = TaskContext.get().partitionId() << 40
 
-        def packed() -> pd.DataFrame:
+        def packed() -> Iterator[pd.DataFrame]:
             nonlocal first, pieces, tokens
             out = pd.DataFrame(pieces, columns=[c for c in columns if c not in ("sequence_id", "offset")])
             out["doc_id"] = out["doc_id"].astype("Int64")
             sequence, out["offset"] = best_fit(out["length"].to_numpy(np.int64), capacity, rule)
             out["sequence_id"] = sequence + first
             first, pieces, tokens = first + len(out), [], 0
-            return out[columns]
+            yield from (out[columns][at:at + ROWS] for at in range(0, len(out), ROWS))
 
         for batch in batches:
             for doc, ids in zip(batch["doc_id"], words.encode(batch["text"])):
@@ -149,8 +159,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: Capacity = Capacit
                     pieces.append((*row, part.astype(np.int32)) if keep_ids else row)
                 tokens += len(ids)
                 if len(pieces) >= GROUP or keep_ids and tokens >= GROUP_TOKENS:
-                    yield packed()
+                    yield from packed()
         if pieces:
-            yield packed()
+            yield from packed()
 
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInPandas(pack, schema)

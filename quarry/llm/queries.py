@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import mixing, packing, secret_scan, simhash, toxicity
+from quarry.llm import (forest, lm_score, mixing, packing, passages, quality, secret_scan, simhash, topk,
+                        toxicity)
 from quarry.llm.samples import labelled_texts
 
 #: Bounds of a classifier's training sample: texts of each label, characters of a text.
@@ -70,3 +71,33 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def tokenizer_file() -> str:
     """The vocabulary used for packing, in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, with the documents held out from training (fold 2 of 4) marked."""
+    documents = table(spark, folder, "documents")
+    model = quality.train(labelled_texts(documents, table(spark, folder, "labels"), "quality",
+                                         fold("doc_id", 4) != 2, SAMPLE_PER_CLASS, SAMPLE_MAX_CHARS))
+    scored = documents.select("doc_id", F.coalesce(fold("doc_id", 4) == 2, F.lit(False)).alias("held_out"),
+                              quality.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others."""
+    return topk.top_products(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours found for every fiftieth embedding."""
+    return forest.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document's words."""
+    return lm_score.score_documents(table(spark, folder, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the passages that an earlier document or place already has."""
+    return passages.drop_repeated_passages(table(spark, folder, "documents"))
