@@ -32,8 +32,28 @@ BACKOFF = 0.4
 BLOCK_WORDS, RANGE_GRAMS = 1_000_000, 2_000_000
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes, the bytes of each place together, with their size in front."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return planes.size.to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def pack_sorted(hashes: np.ndarray) -> bytes:
+    """Hashes in rising order, as the steps between them."""
+    return pack(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data), dtype=np.uint64)
+
+
 def encode_block(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word numbers of all texts in a row, words per text, and the hash of each distinct word."""
+    """Word numbers of all texts in a row, words per text, and the distinct words' hashes, rising."""
     words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pa.array(texts, pa.large_string())))
     flat = words.flatten()
     lengths = np.diff(words.offsets.to_numpy())
@@ -41,7 +61,10 @@ def encode_block(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     keep = np.repeat(~blank, lengths)
     coded = flat.filter(pa.array(keep)).dictionary_encode()
     hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)
-    return coded.indices.to_numpy(zero_copy_only=False).astype(np.int32), np.where(blank, 0, lengths), hashes
+    order = np.argsort(hashes)
+    number = np.empty(len(order), np.int64)
+    number[order] = np.arange(len(order))
+    return number[coded.indices.to_numpy(zero_copy_only=False)], np.where(blank, 0, lengths), hashes[order]
 
 
 def word_blocks(docs: DataFrame) -> DataFrame:
@@ -56,7 +79,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
             words, lengths, hashes = encode_block(texts)
             number, waiting, size = number + 1, [], 0
             return pd.DataFrame([{"block": number, "docs": [None if pd.isna(i) else int(i) for i in ids], "lengths": lengths,
-                                  "words": words, "hashes": hashes.view(np.int64)}])
+                                  "words": pack(words), "hashes": pack_sorted(hashes), "size": len(words) + len(hashes)}])
 
         for batch in batches:
             texts = batch["text"].fillna("")
@@ -70,7 +93,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
             yield block()
 
     return docs.select("doc_id", "text").mapInPandas(
-        gather, "block long, docs array<long>, lengths array<int>, words array<int>, hashes array<long>")
+        gather, "block long, docs array<long>, lengths array<int>, words binary, hashes binary, size long")
 
 
 def block_grams(words: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -78,14 +101,14 @@ def block_grams(words: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> t
 
     The first word of a text has no pair and stands for itself there.
     """
-    single = hashes.view(np.uint64)[words]
+    single = hashes[words]
     pair = single.copy()
     inner = np.ones(len(words), bool)
     inner[(np.cumsum(lengths) - lengths)[lengths > 0]] = False
     at = np.flatnonzero(inner)
     mixed = (single[at - 1] ^ (single[at - 1] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + single[at]
     pair[at] = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    grams, place = np.unique(np.r_[hashes.view(np.uint64), pair[at]], return_inverse=True)
+    grams, place = np.unique(np.r_[hashes, pair[at]], return_inverse=True)
     one = place[:len(hashes)][words]
     two = one.copy()
     two[at] = place[len(hashes):]
@@ -127,42 +150,43 @@ def score_documents(docs: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(spark)}/words-{uuid.uuid4().hex}"
     word_blocks(docs).write.parquet(path)  # fixes which documents form a block
     blocks = spark.read.parquet(path)
-    size = blocks.agg(F.sum(F.size("words")), F.sum(F.size("hashes"))).first()
-    corpus_words = int(size[0] or 0)
-    ranges = 1 + (corpus_words + int(size[1] or 0)) // RANGE_GRAMS
+    each = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n)
+    corpus_words, grams = (int(n or 0) for n in blocks.agg(F.sum(each), F.sum("size")).first())
+    ranges = 1 + grams // RANGE_GRAMS
     edges = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                grams, *places = block_grams(row.words, row.lengths, row.hashes)
+                grams, *places = block_grams(unpack(row.words).astype(np.int64), row.lengths, unpack_sorted(row.hashes))
                 counts = gram_counts(grams, *places)
                 cuts = np.r_[0, np.searchsorted(grams, edges), len(grams)]
                 for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     if a < b:
-                        yield pd.DataFrame([{"range": i, "block": row.block, "grams": grams[a:b].view(np.int64),
-                                             "counts": counts[a:b].astype(np.int32)}])
+                        yield pd.DataFrame([{"range": i, "block": row.block, "grams": pack_sorted(grams[a:b]),
+                                             "counts": pack(counts[a:b])}])
 
     def add_up(asked: pd.DataFrame) -> pd.DataFrame:
-        grams = np.concatenate(asked["grams"].to_list())
-        _, place = np.unique(grams, return_inverse=True)
-        totals = np.bincount(place, np.concatenate(asked["counts"].to_list())).astype(np.int64)[place]
-        parts = np.split(totals, np.cumsum([len(g) for g in asked["grams"]])[:-1])
-        return pd.DataFrame({"block": asked["block"], "range": asked["range"], "totals": parts})
+        grams = [unpack_sorted(g) for g in asked["grams"]]
+        _, place = np.unique(np.concatenate(grams), return_inverse=True)
+        totals = np.bincount(place, np.concatenate([unpack(c) for c in asked["counts"]])).astype(np.int64)[place]
+        parts = np.split(totals, np.cumsum([len(g) for g in grams])[:-1])
+        return pd.DataFrame({"block": asked["block"], "range": asked["range"], "totals": [pack(p) for p in parts]})
 
     def score(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         out = []
         for row in blocks.itertuples():
-            parts = answers.sort_values("range")["totals"].to_list()
-            totals = np.concatenate([np.empty(0, np.int64), *parts]).astype(np.int64)
-            sums = document_scores(row.words, row.lengths, row.hashes, totals, corpus_words)
+            parts = [unpack(t).astype(np.int64) for t in answers.sort_values("range")["totals"]]
+            totals = np.concatenate([np.empty(0, np.int64), *parts])
+            sums = document_scores(unpack(row.words).astype(np.int64), row.lengths, unpack_sorted(row.hashes),
+                                   totals, corpus_words)
             out.append(pd.DataFrame({"doc_id": pd.array(row.docs, "Int64"), "n_words": row.lengths, "log_score": sums}))
         return pd.concat(out) if out else pd.DataFrame({"doc_id": [], "n_words": [], "log_score": []})
 
     # A few blocks make a task's input; their n-grams make many times that, so each gets its own batch.
     asked = blocks.select("block", "lengths", "words", "hashes").mapInPandas(
-        ask, "range int, block long, grams array<long>, counts array<int>")
-    answers = asked.groupBy("range").applyInPandas(add_up, "block long, range int, totals array<long>")
+        ask, "range int, block long, grams binary, counts binary")
+    answers = asked.groupBy("range").applyInPandas(add_up, "block long, range int, totals binary")
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         score, "doc_id long, n_words int, log_score double")
     return scored.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
