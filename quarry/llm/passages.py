@@ -64,8 +64,9 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     found = hashed_runs(docs.filter(F.col("doc_id").isNotNull() & (F.length("text") > 0)))
     first = F.struct("doc_id", "start")
     repeated = (found.groupBy("run").agg(F.min(first).alias("first"), F.max(first).alias("last"))
-                .filter(F.col("first") != F.col("last")).select("run", "first"))
-    extra = (found.join(repeated, "run").filter(first != F.col("first"))
+                .filter(F.col("first") != F.col("last")).select(F.bitwise_not("run").alias("key"), "first"))
+    # The join has a key of its own: sharing the aggregate's shuffle, it could not split a run that very many texts have.
+    extra = (found.withColumn("key", F.bitwise_not("run")).join(repeated, "key").filter(first != F.col("first"))
              .groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
     @F.pandas_udf("struct<text:string,removed:array<struct<start:int,end:int>>>")
