@@ -96,6 +96,11 @@ def names(ds: str) -> list[str]:
     return [c for c, _ in DATASETS[ds]["columns"]]
 
 
+def raw_names(ds: str) -> list[str]:
+    """All text cells of a landed row, the undeclared ``channel`` of some order files included."""
+    return names(ds) + ["channel"] * (ds == "orders")
+
+
 def cast_cte(ds: str, name: str | None = None) -> str:
     d = DATASETS[ds]
     cols = ",\n    ".join(f"{CASTS[t](f'r.{c}')} AS {c}" for c, t in d["columns"])
@@ -535,8 +540,8 @@ WHERE rank <= 10""")
 
 DUPLICATE_COPY_RATE_SQL = with_ctes([], "SELECT * FROM (" + "\nUNION ALL\n".join(
     f"""SELECT r.file_id, u.dataset, count(*) AS rows_read,
-  count(*) - count(DISTINCT ({', '.join('r.' + c for c in names(ds))})) AS exact_repeats,
-  {exact_round_ratio(f"count(*) - count(DISTINCT ({', '.join('r.' + c for c in names(ds))}))", "count(*)", 2, scale_num=100)}
+  count(*) - count(DISTINCT ({', '.join('r.' + c for c in raw_names(ds))})) AS exact_repeats,
+  {exact_round_ratio(f"count(*) - count(DISTINCT ({', '.join('r.' + c for c in raw_names(ds))}))", "count(*)", 2, scale_num=100)}
     AS repeat_pct
 FROM {DATASETS[ds]['raw']} r JOIN uploads u ON r.file_id = u.file_id AND u.dataset = '{ds}'
 GROUP BY r.file_id, u.dataset""" for ds in ("products", "orders", "order_items")) + ")")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.jobs.common import rejects, table, warehouse
 from quarry.operators.quality import REASON
 from quarry.plans.retail import LOAD_ORDER, SPECS
+from quarry.plans.runs import register_tables
 
 
 def load_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,8 +42,12 @@ def order_items_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per dataset and outcome ('loaded' or a reason): rows stored or rejected."""
+    """Per dataset and outcome ('loaded' or a reason): rows stored or rejected.
+
+    The three curated tables can be queried by name afterwards.
+    """
     wh = warehouse(spark, source_dir)
+    register_tables(spark, wh)
     parts = []
     for name in LOAD_ORDER:
         loaded = wh.table(SPECS[name]).agg(F.count(F.lit(1)).alias("row_count")) \

@@ -82,7 +82,7 @@ def duplicate_copy_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = []
     for name, spec in SPECS.items():
         raw = z.table(RAW_TABLES[name])
-        cells = F.struct(*spec.column_names)
+        cells = F.struct(*[c for c in raw.columns if c not in ("file_id", spec.row_column)])
         per = raw.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_read"),
                                          F.countDistinct(cells).alias("_distinct"))
         parts.append(per.join(uploads.where(F.col("dataset") == name), "file_id", "inner"))

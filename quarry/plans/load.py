@@ -120,17 +120,20 @@ def apply_uploads(spark: SparkSession, wh: Warehouse, spec: DatasetSpec, raw: Da
                   as_of: dt.date | None = None, batch: str | None = None) -> BatchOutcome:
     """Load one batch of uploads of ``spec`` into the warehouse.
 
-    Writes, in this order: the curated table (upsert), the batch's rejects,
-    the per-upload metrics and finally the manifest rows.  A crash before the
+    Writes, in this order: the curated table (upsert), the per-upload
+    metrics, the batch's rejects and finally the manifest rows.  A crash before the
     manifest is written leaves the uploads pending; rerunning them is safe
     because the upsert is idempotent and the rejects folder is per batch.
     """
+    journal = f"{wh.root}/touched/{batch}" if batch else None  # only a named batch can be retried as such
     batch = batch or uuid.uuid4().hex[:12]
     as_of = run_date if as_of is None else as_of
     mine = uploads.where(F.col("dataset") == spec.name)
-    n_uploads = mine.count()
+    n_uploads, first, last = mine.agg(F.count(F.lit(1)), F.min("file_id"), F.max("file_id")).first()
     if n_uploads == 0:
         return BatchOutcome(spec.name, batch, 0, None, False)
+    # Upload ids rise over time, so this range keeps the scans off what earlier runs have loaded.
+    raw = raw.where(F.col("file_id").between(first, last))
 
     parents = parent_tables(wh, spec, specs) if spec.foreign_keys else None
     bounds = {name: wh.row_bound(name) for name in parents} if parents else None
@@ -141,19 +144,11 @@ def apply_uploads(spark: SparkSession, wh: Warehouse, spec: DatasetSpec, raw: Da
 
     result = upsert_table(spark, curated_rows(tagged, spec), wh.table_path(spec.name), spec.schema,
                           [spec.key], spec.partition_by, wh.staging(f"{spec.name}-merge"),
-                          check_unique=False)
-    # One row per upload: small enough to hold, and it tells whether there are rejects at all.
-    metrics = upload_metrics(raw.select("file_id"), mine, tagged, spec).collect()
-    written = False
-    if sum(r["rows_rejected"] for r in metrics) > 0:
-        written = write_rejects(reject_rows(tagged, spec), wh.rejects_path(spec.name, run_date, batch))
-    wh.record_metrics(spark.createDataFrame(metrics, upload_metrics_schema()), run_date, batch)
+                          check_unique=False, journal=journal)
+    wh.record_metrics(upload_metrics(raw.select("file_id"), mine, tagged, spec), run_date, batch)
+    rejected = wh.metrics().where(F.col("batch") == batch).agg(F.sum("rows_rejected")).first()[0]
+    written = bool(rejected) and write_rejects(reject_rows(tagged, spec), wh.rejects_path(spec.name, run_date, batch))
     wh.record_uploads(archive_plan(mine.select("file_id", "dataset", "path", "size_bytes", "modified_at"),
                                    run_date), run_date, batch)
     remove_own_path(spark, staged_path)
     return BatchOutcome(spec.name, batch, n_uploads, result, written)
-
-
-def upload_metrics_schema() -> str:
-    return ("file_id bigint, dataset string, rows_read bigint, duplicates_dropped bigint, "
-            "rows_valid bigint, rows_rejected bigint")

@@ -16,6 +16,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.plans.load import BatchOutcome, apply_uploads
 from quarry.plans.retail import LOAD_ORDER, RAW_TABLES, SPECS, spec_for
@@ -23,7 +24,7 @@ from quarry.session import checkpoint_root, input_fingerprint, path_exists, read
 from quarry.sinks.tables import register_table
 from quarry.sinks.warehouse import Warehouse
 from quarry.sources.raw import LISTING, RawZone
-from quarry.sources.uploads import pending_files
+from quarry.sources.uploads import archive_plan, pending_files
 
 
 def ordered_datasets(datasets: list[str] | tuple[str, ...] | None) -> list[str]:
@@ -66,6 +67,7 @@ def run_loads(spark: SparkSession, zone: RawZone, wh: Warehouse, run_date: dt.da
     pending = pending_uploads(zone, wh).cache()
     outcomes: list[BatchOutcome] = []
     try:
+        refuse_collisions(pending.where(F.col("dataset").isin(names)), run_date)
         for wave in load_waves(names):
             def load_one(name: str) -> BatchOutcome:
                 return apply_uploads(spark, wh, SPECS[name], zone.table(RAW_TABLES[name]), pending,
@@ -84,6 +86,13 @@ def run_loads(spark: SparkSession, zone: RawZone, wh: Warehouse, run_date: dt.da
     return outcomes
 
 
+def refuse_collisions(pending: DataFrame, run_date: dt.date) -> None:
+    """Raise before anything is written if two uploads would be archived under one path."""
+    found = archive_plan(pending, run_date).where("collides").select("archive_path").distinct().limit(5).collect()
+    if found:
+        raise ValueError("several uploads share an archive path: " + ", ".join(sorted(r[0] for r in found)))
+
+
 def register_tables(spark: SparkSession, wh: Warehouse, datasets: list[str] | None = None,
                     prefix: str = "") -> list[str]:
     """Register the stored tables by name (``prefix`` + dataset), discovering all partitions."""

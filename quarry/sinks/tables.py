@@ -5,24 +5,25 @@ sub-folders).  There is no transaction log, so an upsert is staged: the
 merged rows of every touched partition are written to a staging folder
 first and only then published into the table with a dynamic partition
 overwrite; partitions that end up empty are dropped.  A crash before
-publishing leaves the table as it was and the staging copy behind, and
-because the merge is idempotent, rerunning the same batch is safe.  The
-scheme assumes a single writer per table; a reader may observe a
-half-published merge.
+publishing leaves the table as it was.  A note beside the table names the
+complete staged copy while it is being published, so the next merge first
+finishes a publish that stopped half way.  The scheme assumes a single
+writer per table; a reader may observe a half-published merge.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructType
 
 from quarry.operators.joins import checked_broadcast
 from quarry.operators.merge import duplicate_keys, merge_frames
-from quarry.session import list_dir, path_exists, remove_own_path
+from quarry.session import list_dir, path_exists, read_text, remove_own_path, write_text
 
 HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
 
@@ -115,7 +116,7 @@ class UpsertResult:
 
 def upsert_table(spark: SparkSession, source: DataFrame, path: str, schema: StructType,
                  keys: list[str], partition_by: tuple[str, ...], staging: str,
-                 check_unique: bool = True) -> UpsertResult:
+                 check_unique: bool = True, journal: str | None = None) -> UpsertResult:
     """Merge ``source`` into the table at ``path`` on ``keys``.
 
     Matches replace all columns (and may move a row to another partition),
@@ -124,7 +125,11 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, schema: Stru
     Duplicate non-NULL source keys are an error.  ``staging`` must be a fresh
     folder this call may create and remove.  ``check_unique=False`` skips the
     duplicate-key check for a source that is unique by construction.
+    ``journal`` names a file for the touched partitions of this very source:
+    when the same source is merged again after a stop, the result also lists
+    the partitions that the first attempt took rows from.
     """
+    finish_publish(spark, path, schema, partition_by)
     source = source.select(*schema.fieldNames())
     if not table_exists(spark, path):
         if check_unique and not duplicate_keys(source, keys).isEmpty():
@@ -143,7 +148,7 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, schema: Stru
     target = read_table(spark, path, schema)
     if not partition_by:
         write_table(merge_frames(target, source, keys), f"{staging}/merged")
-        write_table(read_table(spark, f"{staging}/merged", schema), path)
+        publish(spark, f"{staging}/merged", path, schema, partition_by, [])
         remove_own_path(spark, staging)
         return UpsertResult(False, ((),), ())
 
@@ -158,20 +163,67 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, schema: Stru
                      .select(*pcols))
     touched_rows = source.select(*pcols).union(matched_parts).distinct().collect()
     touched = [tuple(r) for r in touched_rows]
+    if journal:
+        touched += [t for t in read_journal(spark, journal, schema, pcols) if t not in touched]
+        write_text(spark, journal, json.dumps([[None if v is None else str(v) for v in t] for t in touched]))
 
     merged = merge_frames(target.where(partition_filter(pcols, touched)), source, keys)
     write_table(merged, f"{staging}/merged", pcols, spread_by=keys)
     staged = read_table(spark, f"{staging}/merged", schema)
-    write_table_from_staging(spark, f"{staging}/merged", path, schema, pcols)
-
     present = {tuple(r) for r in staged.select(*pcols).distinct().collect()}
     emptied = [t for t in touched if t not in present]
-    for values in emptied:
-        remove_own_path(spark, f"{path.rstrip('/')}/{partition_dir(pcols, values)}")
+    publish(spark, f"{staging}/merged", path, schema, pcols, [partition_dir(pcols, values) for values in emptied])
     remove_own_path(spark, staging)
     return UpsertResult(False, tuple(touched), tuple(emptied))
 
 
+def publish(spark: SparkSession, merged: str, path: str, schema: StructType,
+            partition_by: tuple[str, ...] | list[str], emptied: list[str]) -> None:
+    """Replace the table's partitions (or the whole unpartitioned table) by the staged copy ``merged``.
+
+    The note written first lets ``finish_publish`` repeat the step from the
+    staged copy, whatever a stop has left of the table.
+    """
+    note = publish_note(path)
+    write_text(spark, note, json.dumps({"merged": merged, "emptied": emptied}))
+    if partition_by:
+        write_table_from_staging(spark, merged, path, schema, list(partition_by))
+        for folder in emptied:
+            remove_own_path(spark, f"{path.rstrip('/')}/{folder}")
+    else:
+        write_table(read_table(spark, merged, schema), path)
+    write_text(spark, note, "")
+
+
+def publish_note(path: str) -> str:
+    return f"{path.rstrip('/')}.publishing"
+
+
+def finish_publish(spark: SparkSession, path: str, schema: StructType,
+                   partition_by: tuple[str, ...] | list[str]) -> bool:
+    """Publish again what an earlier merge had staged when it stopped; FALSE if nothing was left undone."""
+    note = read_text(spark, publish_note(path))
+    if not note:
+        return False
+    left = json.loads(note)
+    publish(spark, left["merged"], path, schema, partition_by, left["emptied"])
+    return True
+
+
+def read_journal(spark: SparkSession, journal: str, schema: StructType, partition_by: list[str]) -> list[tuple]:
+    """Partition values noted by an earlier attempt, as values of the partition columns' types."""
+    def value(text: str | None, column: str):
+        kind = schema[column].dataType
+        if text is None:
+            return None
+        if isinstance(kind, DateType):
+            return dt.date.fromisoformat(text)
+        return int(text) if isinstance(kind, IntegralType) else text
+
+    return [tuple(value(v, c) for v, c in zip(row, partition_by))
+            for row in json.loads(read_text(spark, journal) or "[]")]
+
+
 def partition_file_counts(spark: SparkSession, path: str, partition_by: list[str]) -> DataFrame:
     """Rows and data files per partition, read from the files' metadata column."""
     df = spark.read.option("basePath", path).parquet(path)
@@ -214,25 +266,25 @@ def write_table_from_staging(spark: SparkSession, staging: str, path: str, schem
      .partitionBy(*partition_by).parquet(path))
 
 
-def table_location(spark: SparkSession, name: str) -> str | None:
-    """Storage location of catalog table ``name``, or None when it is not registered."""
+def table_entry(spark: SparkSession, name: str) -> dict[str, str]:
+    """Location, Type and other catalog details of table ``name``; empty when it is not registered."""
     if not spark.catalog.tableExists(name):
-        return None
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
-        if row["col_name"] == "Location":
-            return row["data_type"]
-    return None
+        return {}
+    return {row["col_name"]: row["data_type"] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
 
 
 def register_table(spark: SparkSession, name: str, path: str, schema: StructType,
                    partition_by: tuple[str, ...] | list[str] = ()) -> None:
     """Point catalog table ``name`` at ``path`` and discover all its partitions.
 
-    Registering again is harmless.  A name registered over another location
-    is re-pointed: the old entry is an external table, so dropping it leaves
-    its files untouched.
+    Registering again is harmless.  An external table of that name over
+    another location is re-pointed, which leaves its files untouched.  A
+    managed table of that name is an error: dropping it would delete its data.
     """
-    current = table_location(spark, name)
+    entry = table_entry(spark, name)
+    if entry.get("Type") not in (None, "EXTERNAL"):
+        raise ValueError(f"{name} is a {entry['Type'].lower()} table or view of its own; register under another name")
+    current = entry.get("Location")
     if current is not None and current.rstrip("/").removeprefix("file:") != path.rstrip("/").removeprefix("file:"):
         spark.sql(f"DROP TABLE {name}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

@@ -120,10 +120,10 @@ class Warehouse:
         rows = planned.select(
             F.col("file_id").cast("bigint"), "dataset", "path", "size_bytes", "modified_at",
             F.lit(run_date).alias("run_date"), "archive_path")
-        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.manifest_path}/batch={batch}")
+        rows.write.mode("overwrite").parquet(f"{self.manifest_path}/batch={batch}")
 
     def record_metrics(self, metrics: DataFrame, run_date: dt.date, batch: str) -> None:
         rows = metrics.select(
             F.col("file_id").cast("bigint"), "dataset", "rows_read", "duplicates_dropped",
             "rows_valid", "rows_rejected", F.lit(run_date).alias("run_date"))
-        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.metrics_path}/batch={batch}")
+        rows.write.mode("overwrite").parquet(f"{self.metrics_path}/batch={batch}")

@@ -29,7 +29,7 @@ class RawZone:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        """A landed-row table, spread over the cores when its scan is too narrow."""
+        """A landed-row table, spread over the cores when its scan is a single task."""
         return spread(self.listing_table(name))
 
     def listing_table(self, name: str) -> DataFrame:
@@ -48,16 +48,13 @@ class RawZone:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+    """Deal out a scan that is a single task, so casts and rules run on all cores.
 
-    A landing table written as one unsplittable file (a single row group)
-    would otherwise run every cast and rule of the load in one task.  A scan
-    that already spans the cores (the normal case for large inputs) is left
-    alone, so big inputs pay no extra shuffle.
+    Such a scan reads one split of one file at most; larger inputs are left
+    alone and pay no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() == 1:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 

@@ -34,6 +34,7 @@ from xml.etree import ElementTree as ET
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 NS_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -44,6 +45,7 @@ NS_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _QUOTED = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
 
 
@@ -65,13 +67,27 @@ def _serial_to_text(value: float, date1904: bool) -> str:
     else:
         # Serial 60 is the non-existent 1900-02-29; later serials are one day ahead.
         base = dt.datetime(1899, 12, 31) if value < 60 else dt.datetime(1899, 12, 30)
-    moment = base + dt.timedelta(days=value)
+    try:
+        moment = base + dt.timedelta(days=value)
+    except OverflowError:  # no such day: the cell keeps its number
+        return repr(value)
     moment = moment.replace(microsecond=0) + dt.timedelta(seconds=round(moment.microsecond / 1e6))
     if moment.time() == dt.time(0, 0):
         return moment.date().isoformat()
     return moment.isoformat(sep=" ")
 
 
+def _unescape(text: str) -> str:
+    """Characters that XML can't hold stand as _xHHHH_ in a workbook."""
+    return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), text)
+
+
+def _rich_text(item: ET.Element) -> str:
+    """Text of a string item: its own and that of its runs, without phonetic hints."""
+    parts = [item.find(f"{NS_MAIN}t"), *(run.find(f"{NS_MAIN}t") for run in item.findall(f"{NS_MAIN}r"))]
+    return _unescape("".join(t.text or "" for t in parts if t is not None))
+
+
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in zf.namelist():
         return []
@@ -79,7 +95,7 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     with zf.open("xl/sharedStrings.xml") as fh:
         for _event, el in ET.iterparse(fh):
             if el.tag == f"{NS_MAIN}si":
-                out.append("".join(t.text or "" for t in el.iter(f"{NS_MAIN}t")))
+                out.append(_rich_text(el))
                 el.clear()
     return out
 
@@ -147,13 +163,13 @@ def read_sheet_rows(content: bytes, sheet: str | int | None = None) -> Iterator[
                     raw = v.text if v is not None else None
                     if kind == "inlineStr":
                         is_ = c.find(f"{NS_MAIN}is")
-                        text = "".join(t.text or "" for t in is_.iter(f"{NS_MAIN}t")) if is_ is not None else None
+                        text = _rich_text(is_) if is_ is not None else None
                     elif kind == "s":
                         text = strings[int(raw)] if raw is not None else None
                     elif kind == "b":
                         text = None if raw is None else ("TRUE" if raw.strip() in ("1", "true") else "FALSE")
                     elif kind in ("str", "e"):
-                        text = raw
+                        text = _unescape(raw) if raw else raw
                     elif raw is None:
                         text = None
                     elif int(c.get("s", "0")) in date_styles:
@@ -191,7 +207,9 @@ def read_xlsx(spark: SparkSession, location: str | list[str], columns: list[str]
     is never held in the Python worker as a whole.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", "true").load(location).select("path", "content"))
+             .option("recursiveFileLookup", "true").load(location)
+             .where(~F.element_at(F.split("path", "/"), -1).startswith("~$"))  # lock files of open workbooks
+             .select("path", "content"))
     schema = StructType([StructField("path", StringType()), StructField("sheet_row", IntegerType())]
                         + [StructField(c, StringType()) for c in columns])
     names = list(columns)

@@ -23,13 +23,13 @@ from __future__ import annotations
 import datetime as dt
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quarry.functions.casts import to_date, to_int
-from quarry.operators.quality import REASON
+from quarry.functions.casts import cast_columns
+from quarry.operators.quality import REASON, tag_rows
 from quarry.plans.load import BatchOutcome, apply_uploads
 from quarry.session import path_exists, remove_own_path
 from quarry.sinks.rejects import read_rejects
@@ -103,7 +103,9 @@ def partition_aggregate_hook(name: str, spec: DatasetSpec, aggregate: Callable[[
         else:
             touched = list(outcome.upsert.touched)
             fresh = aggregate(stored.where(partition_filter(pcols, touched)))
-            keep = read_table(spark, path, schema).where(~partition_filter(pcols, touched))
+            # For a NULL partition the filter may be NULL, and the row must then be kept.
+            gone = F.coalesce(partition_filter(pcols, touched), F.lit(False))
+            keep = read_table(spark, path, schema).where(~gone)
         merged = fresh.select(*schema.fieldNames()) if keep is None else keep.unionByName(
             fresh.select(*schema.fieldNames()))
         staging = wh.staging(f"state-{name}")
@@ -145,26 +147,33 @@ def state_table(wh: Warehouse, name: str, schema: StructType) -> DataFrame:
 
 # --- event-time windows -----------------------------------------------------
 
-def windowed_order_counts(raw_orders: DataFrame, window: str = "7 days",
+def windowed_order_counts(raw_orders: DataFrame, spec: DatasetSpec, listing: DataFrame, window: str = "7 days",
                           allowed_lateness: str = "14 days") -> DataFrame:
-    """Orders per order-date window over a stream of landed order rows.
+    """Valid orders per order-date window over a stream of landed order rows.
 
     The order date is the event time; the watermark trails the latest date
     seen by ``allowed_lateness``, and rows older than the watermark when they
     arrive are dropped.  Emitted in append mode once a window closes.
+
+    Only rows that pass the rules of ``spec`` count, and none dated after the
+    day of its upload (``listing`` has the upload times): one junk date in the
+    future would push the watermark ahead and drop punctual orders.  An order
+    counts once, by its first copy; later copies and corrections add nothing.
     """
-    event_time: Column = to_date("date").cast("timestamp")
-    rows = raw_orders.select(to_int("order_id").alias("order_id"), event_time.alias("event_time")) \
-        .where(F.col("order_id").isNotNull() & F.col("event_time").isNotNull())
+    uploads = listing.select("file_id", F.to_date("modified_at").alias("_uploaded"))
+    rows = cast_columns(raw_orders.join(uploads, "file_id"), list(spec.columns), keep=["_uploaded"])
+    rows = (tag_rows(rows, spec, None).where(F.col(REASON).isNull() & (F.col("date") <= F.col("_uploaded")))
+            .select(spec.key, F.col("date").cast("timestamp").alias("event_time")))
     return (rows.withWatermark("event_time", allowed_lateness)
+            .dropDuplicatesWithinWatermark([spec.key])
             .groupBy(F.window("event_time", window))
             .agg(F.count(F.lit(1)).alias("orders"))
             .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                     F.col("orders").cast("bigint")))
 
 
-def start_windowed_counts(spark: SparkSession, landing: str, raw_schema: StructType, out: str,
-                          checkpoint: str, window: str = "7 days", allowed_lateness: str = "14 days",
+def start_windowed_counts(spark: SparkSession, landing: str, raw_schema: StructType, spec: DatasetSpec,
+                          listing: DataFrame, out: str, checkpoint: str, window: str = "7 days", allowed_lateness: str = "14 days",
                           uploads_per_batch: int = 1) -> StreamingQuery:
     """Append closed windows to the Parquet folder ``out`` (one ``batch=…`` folder per micro-batch)."""
 
@@ -172,7 +181,7 @@ def start_windowed_counts(spark: SparkSession, landing: str, raw_schema: StructT
         batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id:06d}")
 
     stream = upload_stream(spark, landing, raw_schema, uploads_per_batch)
-    return (windowed_order_counts(stream, window, allowed_lateness).writeStream
+    return (windowed_order_counts(stream, spec, listing, window, allowed_lateness).writeStream
             .outputMode("append").foreachBatch(sink)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

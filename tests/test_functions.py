@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 
 import pytest
@@ -68,16 +69,21 @@ def test_cast_columns_binds_by_name_and_reports_missing(spark):
 
 
 def test_null_rules(spark):
-    df = spark.createDataFrame([(None, "a"), (1, None), (2, "x")], "id bigint, name string")
-    assert [r[0] for r in df.select(rules.any_null("id")).collect()] == [True, False, False]
-    assert [r[0] for r in df.select(rules.any_null("id", "name")).collect()] == [True, True, False]
-    assert [r[0] for r in df.select(rules.null_in("id", "name")).collect()] == [True, True, False]
-    assert [r[0] for r in df.select(rules.any_null()).collect()] == [False, False, False]
+    """Every combination of present and missing cells over two columns, with both forms of the rule."""
+    cells = [("k7", 3.5), ("k7", None), (None, 3.5), (None, None), ("", 0.0)]
+    df = spark.createDataFrame(cells, "sku string, weight double")
+    for rule in (rules.any_null, rules.null_in):
+        assert [r[0] for r in df.select(rule("sku", "weight")).collect()] == [None in c for c in cells]
+    assert [r[0] for r in df.select(rules.any_null("weight")).collect()] == [c[1] is None for c in cells]
+    assert not any(r[0] for r in df.select(rules.any_null()).collect())
 
 
 def test_negative_rule_boundaries(spark):
-    df = spark.createDataFrame([(-1.0,), (0.0,), (5.0,), (None,), (float("nan"),), (-0.01,)], "price double")
-    assert [r[0] for r in df.select(rules.negative("price")).collect()] == [True, False, False, False, False, True]
+    expected = {-1e-300: True, float("-inf"): True, -0.0: False, 1e-300: False, float("inf"): False}
+    df = spark.createDataFrame([(v,) for v in expected], "balance double")
+    assert [r[0] for r in df.select(rules.negative("balance")).collect()] == list(expected.values())
+    unknown = spark.createDataFrame([(None,), (float("nan"),)], "balance double")
+    assert not any(r[0] for r in unknown.select(rules.negative("balance")).collect())
 
 
 def test_future_rule(spark):
@@ -89,24 +95,22 @@ def test_future_rule(spark):
     assert [r[0] for r in df2.select(rules.after("d")).collect()] == [True, False]
 
 
-SPEC = DatasetSpec(
-    name="items", columns=(), key="id", row_column="row", file_suffixes=(".csv",),
-    rules=(required("null_id", "id"), not_negative("negative_price", "price"),
-           not_after_today("future", "d")),
-)
-
-
 def test_first_failure_in_rule_order(spark):
-    df = spark.createDataFrame(
-        [(None, -5.0, dt.date(2030, 1, 1)), (1, -5.0, None), (2, 20.0, dt.date(2030, 1, 1)), (3, 20.0, None),
-         (4, None, None)],
-        "id int, price double, d date")
-    tagged = quality.tag_rows(df, SPEC, dt.date(2025, 7, 1))
-    assert [r[quality.REASON] for r in tagged.orderBy(F.col("id").asc_nulls_first()).collect()] == [
-        "null_id", "negative_price", "future", None, None]
+    """A row that breaks several rules carries the reason of the earliest, for every set of broken rules."""
+    spec = DatasetSpec(
+        name="parcels", columns=(), key="tag", row_column="row", file_suffixes=(".csv",),
+        rules=(not_after_today("not_sent_yet", "sent"), required("no_tag", "tag"), not_negative("weightless", "grams")))
+    rows, expected = [], {}
+    for n, (late, untagged, light) in enumerate(itertools.product([True, False], repeat=3)):
+        rows.append((n, None if untagged else "T", -9.0 if light else 9.0, dt.date(2031 if late else 2019, 5, 17)))
+        broken = [r for r, hit in (("not_sent_yet", late), ("no_tag", untagged), ("weightless", light)) if hit]
+        expected[n] = broken[0] if broken else None
+    tagged = quality.tag_rows(spark.createDataFrame(rows, "n int, tag string, grams double, sent date"), spec,
+                              dt.date(2024, 2, 29))
+    assert {r.n: r[quality.REASON] for r in tagged.collect()} == expected
     valid, rejected = quality.split_valid_rejected(tagged)
-    assert quality.REASON not in valid.columns and quality.REASON in rejected.columns
-    assert valid.count() + rejected.count() == df.count()
+    assert [r.n for r in valid.collect()] == [7] and quality.REASON not in valid.columns
+    assert rejected.count() == 7 and quality.REASON in rejected.columns
 
 
 def test_empty_rule_list_tags_nothing(spark):
@@ -123,12 +127,15 @@ def test_rule_that_cannot_be_evaluated_does_not_fire(spark):
 
 
 def test_foreign_key_flags_never_multiply_rows(spark):
-    child = spark.createDataFrame([(1, 100), (2, 999), (3, 100), (4, None)], "id bigint, order_id bigint")
-    parent = spark.createDataFrame([(100,), (200,), (100,)], "order_id bigint")
-    flagged = joins.existence_flag(child, parent, "order_id", "order_id", "has", parent_unique=False)
-    assert sorted((r.id, r.has) for r in flagged.collect()) == [(1, True), (2, False), (3, True), (4, False)]
-    assert sorted(r.id for r in joins.semi(child, parent.distinct(), "order_id", "order_id").collect()) == [1, 3]
-    assert sorted(r.id for r in joins.anti(child, parent, "order_id", "order_id").collect()) == [2, 4]
+    """Parents listed three times over, a child key nobody has and a missing one: one flag per child."""
+    known = ["oslo", "lima", "cairo"]
+    child = spark.createDataFrame(list(enumerate([*known, "atlantis", None, "lima"])), "trip int, city string")
+    parent = spark.createDataFrame([(c,) for c in known * 3] + [(None,)], "name string")
+    flags = joins.existence_flag(child, parent, "city", "name", "found", parent_unique=False)
+    assert dict(flags.select("trip", "found").collect()) == {0: True, 1: True, 2: True, 3: False, 4: False, 5: True}
+    assert flags.count() == 6
+    assert {r.trip for r in joins.semi(child, parent.distinct(), "city", "name").collect()} == {0, 1, 2, 5}
+    assert {r.trip for r in joins.anti(child, parent, "city", "name").collect()} == {3, 4}
 
 
 def test_foreign_keys_checked_in_order_after_rules(spark):

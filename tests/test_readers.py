@@ -102,10 +102,20 @@ def test_xlsx_reader_runs_on_executors(spark):
     for i in range(3):
         with open(os.path.join(folder, f"w{i}.xlsx"), "wb") as fh:
             fh.write(workbook(["order_id", "amount", "date"], ROWS))
-    with open(os.path.join(folder, "~$lock.txt"), "w") as fh:
+    with open(os.path.join(folder, "~$w0.xlsx"), "w") as fh:
         fh.write("not a workbook")
     df = read_xlsx(spark, folder, ["order_id", "date"], sheet="Data")
     got = sorted((os.path.basename(r.path), r.sheet_row, r.order_id, r.date) for r in df.collect())
     assert len(got) == 6 and got[0] == ("w0.xlsx", 2, "538", "2025-04-01")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "MapInPandas" in plan
+
+
+def test_text_of_real_workbooks():
+    """Phonetic hints are no text, escaped characters are decoded, a day beyond the calendar stays a number."""
+    rows = (
+        '<row r="1"><c r="A1" t="inlineStr"><is><t>name</t></is></c><c r="B1" t="inlineStr"><is><t>day</t></is></c></row>'
+        '<row r="2"><c r="A2" t="inlineStr"><is><t>tea</t><rPh sb="0" eb="1"><t>TEE</t></rPh></is></c>'
+        '<c r="B2" s="1"><v>99999999</v></c></row>'
+        '<row r="3"><c r="A3" t="inlineStr"><is><t>two_x000D_lines</t></is></c></row>')
+    assert decode_workbook(workbook([], rows), ["name", "day"]) == [(2, "tea", "99999999.0"), (3, "two\rlines", None)]
