@@ -15,6 +15,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,8 +30,8 @@ GROUP = 50_000
 GROUP_TOKENS = 8_000_000
 #: Characters of text tokenised at a time, words handed to the tokenizer at a time, rows returned at a time.
 CHARS, WORDS, ROWS = 2_000_000, 20_000, 2_000
-#: Words whose token ids a task remembers.
-REMEMBERED = 200_000
+#: Words whose token ids a Python worker remembers.
+REMEMBERED = 500_000
 
 
 @dataclass(frozen=True)
@@ -43,17 +44,26 @@ class Capacity:
 
 
 class WordTokenizer:
-    """Token ids of texts by a tokenizer that never joins text across white space.
+    """Token ids of texts by a tokenizer of lower-case words that marks the last piece of every word.
 
-    Words are looked up in a memory of earlier words, as most words of a corpus repeat.
+    Such a tokenizer never joins text across white space, nor a letter with a full stop or comma
+    that ends a word. Texts are cut there and each distinct word is tokenised once; later ones are
+    looked up, as most words of a corpus repeat.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, word_end: str = "</w>"):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for piece, i in vocabulary.items() if piece.endswith(word_end)]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
 
     def encode(self, texts: pd.Series) -> Iterator[np.ndarray]:
         """The ids of each text, without special tokens; none for NULL."""
@@ -62,28 +72,51 @@ class WordTokenizer:
         for _, some in texts.groupby(block, sort=False):
             yield from self._encode(some)
 
-    def _encode(self, texts: pd.Series) -> Iterator[np.ndarray]:
-        words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+    def _encode(self, texts: pd.Series) -> list[np.ndarray]:
+        plain = pc.replace_substring_regex(pc.ascii_lower(pa.array(texts, pa.large_string())),
+                                           r"(\pL)([.,])(\s|$)", r"\1 \2\3")
+        words = pc.ascii_split_whitespace(plain)
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, distinct
-        for at in range(0, len(new), WORDS):
-            some = new[at:at + WORDS]
-            fresh = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update(zip(some, (np.array(e.ids, np.uint32) for e in fresh)))
-        parts = [self.known[w] for w in distinct]
-        length = np.array([len(p) for p in parts], np.int64)
-        start = np.cumsum(length) - length
-        ids = np.concatenate([np.empty(0, np.uint32), *parts])
-        index = coded.indices.to_numpy(zero_copy_only=False)
-        ends = words.offsets.to_numpy()
-        for a, b in zip(ends - ends[0], ends[1:] - ends[0]):
-            each = index[a:b]
-            n = length[each]
-            inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            yield ids[np.repeat(start[each], n) + inside]
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        self.learn([w for w in distinct if w not in self.known])
+        each = np.array([self.known[w] for w in distinct], np.int64)[coded.indices.to_numpy(zero_copy_only=False)]
+        n = self.lengths[each]
+        behind = np.cumsum(n)
+        first = (np.cumsum(self.lengths) - self.lengths)[each]
+        ids = self.ids[np.repeat(first - behind + n, n) + np.arange(n.sum())]
+        offsets = words.offsets.to_numpy()
+        return np.split(ids, np.r_[0, behind][offsets[1:-1] - offsets[0]])
+
+    def learn(self, words: list[str]) -> None:
+        """Tokenise new words: plain ones many to a line, told apart by their last pieces, others alone."""
+        plain, other = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
+        for at in range(0, len(plain), WORDS):
+            some = plain[at:at + WORDS]
+            ids = self.tokens([" ".join(some[i:i + 200]) for i in range(0, len(some), 200)])
+            ids = np.concatenate(ids)
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            if len(ends) == len(some):
+                self.remember(some, ids, np.diff(ends, prepend=0))
+            else:
+                other += some
+        for at in range(0, len(other), WORDS):
+            ids = self.tokens(other[at:at + WORDS])
+            self.remember(other[at:at + WORDS], np.concatenate(ids), np.array([len(i) for i in ids]))
+
+    def tokens(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def remember(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.ids, self.lengths = np.r_[self.ids, ids], np.r_[self.lengths, lengths]
+
+
+@lru_cache(1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker, so its words serve the worker's next tasks too."""
+    return WordTokenizer(path)
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity, rule: str = "norm") -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +171,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: Capacity = Capacit
     columns = [c.split()[0] for c in schema.split(", ")]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, pieces, tokens = WordTokenizer(tokenizer), [], 0
+        words, pieces, tokens = word_tokenizer(tokenizer), [], 0
         first = TaskContext.get().partitionId() << 40
 
         def packed() -> Iterator[pd.DataFrame]:
