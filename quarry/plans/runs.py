@@ -23,6 +23,7 @@ from quarry.plans.retail import LOAD_ORDER, RAW_TABLES, SPECS, spec_for
 from quarry.session import checkpoint_root, input_fingerprint, path_exists, read_text, write_text
 from quarry.sinks.tables import register_table
 from quarry.sinks.warehouse import Warehouse
+from quarry.sources.folder import FileZone
 from quarry.sources.raw import LISTING, RawZone
 from quarry.sources.uploads import archive_plan, pending_files
 
@@ -35,7 +36,7 @@ def ordered_datasets(datasets: list[str] | tuple[str, ...] | None) -> list[str]:
     return [n for n in LOAD_ORDER if n in names]
 
 
-def pending_uploads(zone: RawZone, wh: Warehouse) -> DataFrame:
+def pending_uploads(zone: RawZone | FileZone, wh: Warehouse) -> DataFrame:
     return pending_files(zone.uploads(SPECS), wh.manifest())
 
 
@@ -53,7 +54,7 @@ def load_waves(names: list[str]) -> list[list[str]]:
     return waves
 
 
-def run_loads(spark: SparkSession, zone: RawZone, wh: Warehouse, run_date: dt.date,
+def run_loads(spark: SparkSession, zone: RawZone | FileZone, wh: Warehouse, run_date: dt.date,
               datasets: list[str] | tuple[str, ...] | None = None,
               as_of: dt.date | None = None, register: bool = False) -> list[BatchOutcome]:
     """Load the pending uploads of ``datasets`` (default: all three) into ``wh``.
@@ -70,7 +71,7 @@ def run_loads(spark: SparkSession, zone: RawZone, wh: Warehouse, run_date: dt.da
         refuse_collisions(pending.where(F.col("dataset").isin(names)), run_date)
         for wave in load_waves(names):
             def load_one(name: str) -> BatchOutcome:
-                return apply_uploads(spark, wh, SPECS[name], zone.table(RAW_TABLES[name]), pending,
+                return apply_uploads(spark, wh, SPECS[name], zone.rows(SPECS[name], pending), pending,
                                      run_date, SPECS, as_of=as_of)
 
             if len(wave) == 1:

@@ -32,6 +32,10 @@ class RawZone:
         """A landed-row table, spread over the cores when its scan is a single task."""
         return spread(self.listing_table(name))
 
+    def rows(self, spec: DatasetSpec, pending: DataFrame) -> DataFrame:
+        """Landed rows of ``spec``'s dataset; the load picks those of the pending uploads."""
+        return self.table(f"raw_{spec.name}")
+
     def listing_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
 

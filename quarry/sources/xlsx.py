@@ -26,16 +26,14 @@ import datetime as dt
 import io
 import posixpath
 import re
-import sys
 import zipfile
 from typing import Iterator
 from xml.etree import ElementTree as ET
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+from quarry.sources.decode import decode_files
 
 NS_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 NS_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -196,38 +194,18 @@ def decode_workbook(content: bytes, columns: list[str], sheet: str | int | None
     return list(iter_workbook_rows(content, columns, sheet))
 
 
-ROWS_PER_BATCH = 50_000
-
-
 def read_xlsx(spark: SparkSession, location: str | list[str], columns: list[str],
               sheet: str | int | None = None) -> DataFrame:
-    """Read one sheet of every ``*.xlsx`` under ``location`` as text: path, sheet_row, ``columns``.
-
-    Rows leave the decoder in batches of ``ROWS_PER_BATCH``, so a large sheet
-    is never held in the Python worker as a whole.
-    """
+    """Read one sheet of every ``*.xlsx`` under ``location`` as text: path, sheet_row, ``columns``."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(location)
-             .where(~F.element_at(F.split("path", "/"), -1).startswith("~$"))  # lock files of open workbooks
-             .select("path", "content"))
-    schema = StructType([StructField("path", StringType()), StructField("sheet_row", IntegerType())]
-                        + [StructField(c, StringType()) for c in columns])
-    names = list(columns)
-    out_columns = ["path", "sheet_row", *names]
-    # Python workers need not have this library installed: the decoder
-    # travels with the task, pickled by value.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                chunk = []
-                for row in iter_workbook_rows(bytes(content), names, sheet):
-                    chunk.append((path, *row))
-                    if len(chunk) >= ROWS_PER_BATCH:
-                        yield pd.DataFrame(chunk, columns=out_columns, dtype=object)
-                        chunk = []
-                if chunk:
-                    yield pd.DataFrame(chunk, columns=out_columns, dtype=object)
-
-    return files.mapInPandas(decode, schema)
+             .where(~F.element_at(F.split("path", "/"), -1).startswith("~$")))  # lock files of open workbooks
+    return decode_workbooks(files, columns, sheet)
+
+
+def decode_workbooks(files: DataFrame, columns: list[str], sheet: str | int | None = None) -> DataFrame:
+    """The same for workbooks held in a table with the columns ``path`` and ``content``."""
+    def rows(content: bytes, names: list[str]) -> Iterator[tuple]:
+        return iter_workbook_rows(content, names, sheet)
+
+    return decode_files(files, "path", "sheet_row", list(columns), rows)
