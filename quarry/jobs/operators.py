@@ -105,7 +105,7 @@ def fk_chain(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, source_dir)
     parents = {"orders": wh.table(ORDERS), "products": wh.table(PRODUCTS)}
     spec_fk_only = dataclasses.replace(ORDER_ITEMS, rules=())
-    tagged = load.tag(lines, spec_fk_only, RUN_DATE, parents)
+    tagged = load.tag(lines, spec_fk_only, RUN_DATE, parents, {name: wh.row_bound(name) for name in parents})
     return tagged.select("file_id", "sheet_row", "id", REASON)
 
 

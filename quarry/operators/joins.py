@@ -1,8 +1,8 @@
 """Join helpers that keep their shuffle and broadcast behaviour explicit.
 
-* ``checked_broadcast`` broadcasts a side only after counting it against a
-  row bound (``quarry.broadcast.maxRows``, default 2,000,000); above the bound
-  the join stays a shuffle join, where adaptive execution can split skewed
+* ``checked_broadcast`` broadcasts a side only after measuring it against a
+  row bound (``quarry.broadcast.maxRows``, default 2,000,000) and a byte bound
+  (``quarry.broadcast.maxBytes``, default 256 MB); above either the join stays a shuffle join, where adaptive execution can split skewed
   partitions.
 * ``existence_flag`` adds a boolean "has a parent" column without ever
   multiplying child rows.  When the parent is too large to broadcast the join
@@ -15,8 +15,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+FIXED_CELL_BYTES = 16
 
 
 def broadcast_row_limit(df: DataFrame) -> int:
@@ -24,16 +27,29 @@ def broadcast_row_limit(df: DataFrame) -> int:
     return int(conf) if conf else DEFAULT_BROADCAST_ROWS
 
 
-def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """TRUE when ``df`` is within the row bound and its cells are within the byte bound.
 
-    The count is one cheap action on the small side; it is what makes the
-    broadcast safe when that side grows with the data.
+    One cheap action on the small side: it stops at the row bound, and reads
+    only the columns whose cells differ in size.
     """
     limit = broadcast_row_limit(df) if max_rows is None else max_rows
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    conf = df.sparkSession.conf.get("quarry.broadcast.maxBytes", None)
+    size = F.lit(FIXED_CELL_BYTES * len(df.columns)).cast("bigint")
+    for field in df.schema:
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            column = F.to_json(F.struct(column))
+        elif not isinstance(field.dataType, (StringType, BinaryType)):
+            continue
+        size = size + F.coalesce(F.octet_length(column), F.lit(0))
+    rows, total = df.limit(limit + 1).agg(F.count(F.lit(1)), F.sum(size)).first()
+    return rows <= limit and (total or 0) <= (int(conf) if conf else DEFAULT_BROADCAST_BYTES)
+
+
+def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when it fits (see ``fits_broadcast``), else ``df`` unchanged."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def existence_flag(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str,
@@ -59,10 +75,13 @@ def existence_flag(child: DataFrame, parent: DataFrame, child_col: str, parent_c
     keys = parent.select(F.col(parent_col).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
     if not parent_unique:
         keys = keys.distinct()
-    parent_large = (parent_rows > limit) if parent_rows is not None else keys.limit(limit + 1).count() > limit
+    if parent_rows is None or isinstance(keys.schema[0].dataType, StringType):
+        parent_large = not fits_broadcast(keys)
+    else:
+        parent_large = parent_rows > limit
     if parent_large:
         wanted = child.select(F.col(child_col).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
-        if wanted.limit(limit + 1).count() <= limit:
+        if fits_broadcast(wanted):
             keys = F.broadcast(keys.join(F.broadcast(wanted), "_parent_key", "left_semi"))
     else:
         keys = F.broadcast(keys)

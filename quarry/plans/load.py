@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.casts import cast_columns
 from quarry.operators.dedupe import dedupe_by_key, latest_per_key
+from quarry.operators.joins import broadcast_row_limit
 from quarry.operators.quality import REASON, tag_rows
 from quarry.sinks.rejects import write_rejects
 from quarry.sinks.tables import UpsertResult, upsert_table
@@ -137,10 +138,18 @@ def apply_uploads(spark: SparkSession, wh: Warehouse, spec: DatasetSpec, raw: Da
 
     parents = parent_tables(wh, spec, specs) if spec.foreign_keys else None
     bounds = {name: wh.row_bound(name) for name in parents} if parents else None
-    tagged_plan = tagged_rows(raw, mine, spec, as_of, parents, bounds, upload_count=n_uploads)
-    staged_path = wh.staging(f"{spec.name}-tagged")
-    tagged_plan.write.mode("overwrite").parquet(staged_path)
-    tagged = spark.read.parquet(staged_path)
+    survivors = dedupe(conform(raw, mine, spec, n_uploads), spec)
+    staged = []
+
+    def stage(df: DataFrame, label: str) -> DataFrame:
+        staged.append(wh.staging(f"{spec.name}-{label}"))
+        df.write.parquet(staged[-1])
+        return spark.read.parquet(staged[-1])
+
+    if bounds and any(n is None or n > broadcast_row_limit(raw) for n in bounds.values()):
+        # A check against a large parent first looks at the batch's own keys: cast and dedupe only once.
+        survivors = stage(survivors, "survivors")
+    tagged = stage(tag(survivors, spec, as_of, parents, bounds), "tagged")
 
     result = upsert_table(spark, curated_rows(tagged, spec), wh.table_path(spec.name), spec.schema,
                           [spec.key], spec.partition_by, wh.staging(f"{spec.name}-merge"),
@@ -150,5 +159,6 @@ def apply_uploads(spark: SparkSession, wh: Warehouse, spec: DatasetSpec, raw: Da
     written = bool(rejected) and write_rejects(reject_rows(tagged, spec), wh.rejects_path(spec.name, run_date, batch))
     wh.record_uploads(archive_plan(mine.select("file_id", "dataset", "path", "size_bytes", "modified_at"),
                                    run_date), run_date, batch)
-    remove_own_path(spark, staged_path)
+    for path in staged:
+        remove_own_path(spark, path)
     return BatchOutcome(spec.name, batch, n_uploads, result, written)

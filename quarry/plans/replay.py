@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import broadcast_row_limit
 from quarry.operators.quality import REASON, first_failure
 from quarry.plans import load
 from quarry.plans.retail import LOAD_ORDER, RAW_TABLES, SPECS
@@ -50,6 +51,8 @@ def replay_tagged(zone: RawZone) -> dict[str, DataFrame]:
         for i, fk in enumerate(spec.foreign_keys):
             firsts = first_valid_day(tagged[fk.parent], fk.parent_column) \
                 .select(F.col(fk.parent_column).alias(f"_pk{i}"), F.col("_first_day").alias(f"_fd{i}"))
+            if zone.listing_table(RAW_TABLES[fk.parent]).count() <= broadcast_row_limit(df):
+                firsts = F.broadcast(firsts)  # a key and a day for at most every landed row
             df = df.join(firsts, df[fk.column] == firsts[f"_pk{i}"], "left").drop(f"_pk{i}")
             has = F.coalesce(F.col(f"_fd{i}") <= F.col(RUN_DAY), F.lit(False))
             checks.append((~has, F.lit(fk.reason)))

@@ -184,3 +184,14 @@ def test_existence_flag_strategies_agree(spark):
         spark.conf.unset("quarry.broadcast.maxRows")
     flagged = joins.existence_flag(few, parent, "k", "k", "has")
     assert sorted((r.id, r.has) for r in flagged.collect()) == expected_few
+
+
+def test_broadcast_is_bound_by_bytes_too(spark):
+    wide = spark.range(10).selectExpr("id", "repeat('x', 1000) AS name", "array('a', NULL) AS tags")
+    assert joins.fits_broadcast(wide) and joins.fits_broadcast(wide.limit(0))
+    spark.conf.set("quarry.broadcast.maxBytes", "5000")
+    try:
+        assert not joins.fits_broadcast(wide)
+        assert joins.fits_broadcast(wide.select("id"))
+    finally:
+        spark.conf.unset("quarry.broadcast.maxBytes")

@@ -8,6 +8,8 @@ import uuid
 
 import pytest
 
+from quarry.plans import load
+from quarry.plans.retail import SPECS
 from quarry.plans.runs import fresh_warehouse, load_waves, ordered_datasets, run_loads
 from quarry.session import checkpoint_root
 from quarry.sources.raw import RawZone
@@ -41,3 +43,25 @@ def test_second_run_reads_nothing(spark, sf001):
     assert first[0].uploads > 0
     again = run_loads(spark, zone, wh, RUN, ["products"])
     assert again[0].uploads == 0 and again[0].upsert is None
+
+
+def test_large_parents_are_checked_against_staged_rows(spark, sf001, monkeypatch):
+    usual, small = fresh_warehouse(spark, "usual"), fresh_warehouse(spark, "small-bound")
+    run_loads(spark, RawZone(spark, sf001), usual, RUN)
+    read = {}
+
+    def tag(survivors, spec, *rest):
+        read[spec.name] = survivors.inputFiles()
+        return plain_tag(survivors, spec, *rest)
+
+    plain_tag = load.tag
+    monkeypatch.setattr(load, "tag", tag)
+    spark.conf.set("quarry.broadcast.maxRows", "50")
+    try:
+        run_loads(spark, RawZone(spark, sf001), small, RUN)
+    finally:
+        spark.conf.unset("quarry.broadcast.maxRows")
+    assert read["order_items"] and all("/staging/order_items-survivors" in f for f in read["order_items"])
+    lines = [wh.table(SPECS["order_items"]) for wh in (usual, small)]
+    assert lines[0].count() == lines[1].count() > 0
+    assert lines[0].exceptAll(lines[1]).isEmpty()
