@@ -34,7 +34,8 @@ from pyspark.sql.types import (
 # Accepted text shapes, one per declared type.
 INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
 DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$|^[0-9]{4}(-[0-9]{2})?$"
+TIME_TEXT = r"[0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?"
+DATE_TEXT = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T]{TIME_TEXT})?$|^[0-9]{{4}}(-[0-9]{{2}})?$"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 

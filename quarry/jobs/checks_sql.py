@@ -10,6 +10,7 @@ module-level constant named for what it computes.
 from __future__ import annotations
 
 RUN_DATE = "DATE '2025-07-01'"
+TIME_TEXT = "[0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?"
 
 
 def sql_int(c: str) -> str:
@@ -30,7 +31,7 @@ def sql_date(c: str) -> str:
     head = f"regexp_extract({t}, '^([0-9]{{4}}(-[0-9]{{2}}(-[0-9]{{2}})?)?)', 1)"
     full = (f"CASE WHEN length({head}) = 4 THEN {head} || '-01-01' "
             f"WHEN length({head}) = 7 THEN {head} || '-01' ELSE {head} END")
-    ok = (f"(regexp_matches({t}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T].*)?$') "
+    ok = (f"(regexp_matches({t}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T]{TIME_TEXT})?$') "
           f"OR regexp_matches({t}, '^[0-9]{{4}}(-[0-9]{{2}})?$'))")
     return f"CASE WHEN {ok} THEN TRY_CAST({full} AS DATE) END"
 

@@ -36,11 +36,11 @@ def test_double_cast_and_missing_values(spark):
 
 def test_date_cast(spark):
     values = ["2025-04-01", "2025-01-16 00:00:00", "2025-04-01T10:00:00", "2025", "2025-03", " 2025-05-02 ",
-              "14/03/2025", "2025-02-30", "2025-4-1", "", None]
+              "14/03/2025", "2025-02-30", "2025-4-1", "", None, "2025-04-01 junk", "2025-04-01 9:30Z"]
     d = dt.date
     assert one_column(spark, values, casts.to_date) == [
         d(2025, 4, 1), d(2025, 1, 16), d(2025, 4, 1), d(2025, 1, 1), d(2025, 3, 1), d(2025, 5, 2),
-        None, None, None, None, None]
+        None, None, None, None, None, None, d(2025, 4, 1)]
 
 
 def test_timestamp_cast_is_wall_clock(spark):
