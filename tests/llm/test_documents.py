@@ -214,9 +214,36 @@ def test_repeated_passages_stay_once(make_docs, odd_docs, words):
     assert passages.drop_repeated_passages(odd_docs).count() == odd_docs.count()
 
 
-def test_sentences_join_up_again():
-    for text in ("", "a", "A b. C d!\n\nE", "...", "x.\n", "\n\n"):
-        assert "".join(passages.sentences(text)) == text
+def test_passages_go_to_their_last_word(make_docs, words):
+    # The last three sentences together are shorter than a passage.
+    passage = ". ".join(words(800 + i, 8) for i in range(6)) + ". So it was."
+    docs = make_docs([(1, passage, "s"), (2, f"Once more. {passage} Another end.", "s"), (3, passage, "s")])
+    rows = {r.doc_id: r.text for r in passages.drop_repeated_passages(docs).collect()}
+    assert rows == {1: passage, 2: "Once more. Another end.", 3: ""}
+
+
+def test_repeats_equal_comparing_all_passages(make_docs, words):
+    pick = random.Random(6)
+    pool = [words(600 + i, 60).split() for i in range(6)]
+    texts = {}
+    for i in range(40):
+        parts = [words(7000 + 10 * i, pick.randint(0, 30)).split()]
+        for k in range(3):
+            source, at = pick.choice(pool), pick.randint(0, 30)
+            parts += [source[at:at + pick.randint(10, 60)], words(7001 + 10 * i + k, pick.randint(0, 9)).split()]
+        texts[i] = [w for p in parts for w in p]
+    seen, expected = set(), {}
+    for i, w in texts.items():
+        gone = set()
+        for at in range(len(w) - passages.MIN_WORDS + 1):
+            passage = tuple(w[at:at + passages.MIN_WORDS])
+            if passage in seen:
+                gone |= set(range(at, at + passages.MIN_WORDS))
+            seen.add(passage)
+        expected[i] = [x for k, x in enumerate(w) if k not in gone]
+    docs = make_docs([(i, " ".join(w), "s") for i, w in texts.items()])
+    got = {r.doc_id: r.text.split() for r in passages.drop_repeated_passages(docs).collect()}
+    assert got == expected and sum(map(len, got.values())) < sum(map(len, texts.values()))
 
 
 def labelled(words, mark):
