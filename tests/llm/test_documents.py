@@ -222,6 +222,13 @@ def test_passages_go_to_their_last_word(make_docs, words):
     assert rows == {1: passage, 2: "Once more. Another end.", 3: ""}
 
 
+def test_passages_without_a_whole_sentence_go(make_docs, words):
+    passage = words(850, 60)
+    docs = make_docs([(1, f"He said {passage} and left.", "s"), (2, f"Then {passage} came up. Twice.", "s")])
+    rows = {r.doc_id: r.text for r in passages.drop_repeated_passages(docs).collect()}
+    assert rows == {1: f"He said {passage} and left.", 2: "Then came up. Twice."}
+
+
 def test_repeats_equal_comparing_all_passages(make_docs, words):
     pick = random.Random(6)
     pool = [words(600 + i, 60).split() for i in range(6)]
