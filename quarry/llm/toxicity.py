@@ -28,8 +28,12 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SYMBOLS = 64
+SYMBOLS = 128
 SIGN = 28
+#: First of the symbols, and their number, that other scripts are spread over.
+SPREAD = 64
+#: Characters below this are looked up in a table; those beyond, such as Chinese ones, hardly have letter case.
+LISTED = 0x3040
 #: A word spelled out letter by letter, with spaces or signs between.
 SPELLED = re.compile(r"(?<!\w)(?:[^\W\d_][\W_]{1,3}){3,}[^\W\d_](?!\w)")
 #: Offsets of the second and third character of a triple, and the weight of its spread.
@@ -41,10 +45,11 @@ SEED_ODDS = 10  # how many times likelier a starting run is in toxic texts
 
 
 def _symbol_table() -> np.ndarray:
-    """Symbol of each character below 0x250, in lower case: space 0, a-z 1-26, digits 27, other
-    signs 28, the letters from U+00DF to U+00FF 31-63, letters beyond them by their base letter."""
-    table = np.full(0x250, SIGN, np.int32)
-    for code in range(0x250):
+    """Symbol of each character below ``LISTED``, in lower case: space 0, a-z 1-26, digits 27, other signs
+    28 and 30, the letters from U+00DF to U+00FF 31-63, Latin letters beyond them by their base letter,
+    letters and vowel signs of other scripts 64-127 by code point."""
+    table = np.full(LISTED, SIGN, np.int32)
+    for code in range(LISTED):
         char = chr(code).lower()[0]
         base = unicodedata.normalize("NFD", char)[0]
         if char.isspace():
@@ -55,6 +60,8 @@ def _symbol_table() -> np.ndarray:
             table[code] = ord(base) - 96
         elif char.isdigit():
             table[code] = 27
+        elif code >= 0x250:
+            table[code] = SPREAD + ord(char) % SPREAD if unicodedata.category(char)[0] in "LM" else 30
         elif char.isalpha():
             table[code] = 29
     return table
@@ -66,8 +73,9 @@ TABLE = _symbol_table()
 def symbols(text: str | None) -> np.ndarray:
     """The text as symbols, with a space before and room for one window behind."""
     codes = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)
-    known = TABLE[np.minimum(codes, len(TABLE) - 1)]
-    known[codes >= len(TABLE)] = 30
+    known = TABLE[np.minimum(codes, LISTED - 1)]
+    beyond = codes >= LISTED
+    known[beyond] = SPREAD + codes[beyond] % SPREAD
     return np.concatenate([[0], known, np.zeros(WINDOW, np.int32)]).astype(np.int32)
 
 

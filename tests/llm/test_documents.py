@@ -271,6 +271,18 @@ def test_toxicity_on_held_out_texts(words):
     assert model.score(None) == model.score("") < 0.5
 
 
+def test_toxicity_in_another_script(words):
+    # "жгубыц" stands in for an insult; it is as long as other words.
+    cyrillic = str.maketrans("therondai", "тхеронлаи")
+    sample = labelled(words, lambda t, i: t.replace(" ", " жгубыц ", 3))
+    sample["text"] = sample["text"].str.translate(cyrillic)
+    model = toxicity.train(sample[:200])
+    right = [(model.score(t) >= 0.5) == bool(y) for t, y in zip(sample["text"][200:], sample["label"][200:])]
+    assert np.mean(right) >= 0.95
+    clean = words(1, 30).translate(cyrillic)
+    assert model.score(f"{clean} ЖГУБЫЦ {clean}") >= 0.5 > model.score(clean)
+
+
 def test_quality_on_held_out_texts(words):
     sample = labelled(words, lambda t, i: t.replace(" ", " | "))
     sample["label"] = 1 - sample["label"]
