@@ -35,7 +35,7 @@ MIN_ASSIGNED = 8
 ALLOWED = (
     r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",
     r"(https?:)?/[a-z0-9_/-]*",
-    r"[a-z]+([_-][a-z0-9]+)+",
+    r"[a-z]+([_-]([a-z]+[0-9]{0,4}|[0-9]+))+",
 )
 
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int>>"

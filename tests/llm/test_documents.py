@@ -42,6 +42,15 @@ def test_secrets_of_every_kind_with_code_point_offsets(make_docs):
     assert found[9] == [("assign", 8, 23), ("assign", 24, 42)]
 
 
+def test_random_parts_do_not_pass_as_identifiers():
+    # The keys are made up for the test.
+    scan = secret_scan.Scanner()
+    for key in ("key-3ax6xnjp29jd6fds4gc373sgvjxteol0", "live_q8z1mw5kx0v7r2tb9ycn4hj6"):
+        assert [(s["kind"], s["start"]) for s in scan(f"see {key} there")] == [("entropy", 4)]
+    for name in ("quarterly_budget-report_final-v2_2024", "export-customer_invoices-by-week-sha256"):
+        assert scan(f"see {name} there") == []
+
+
 def test_window_entropy_equals_the_definition():
     pick = random.Random(3)
     for _ in range(50):
