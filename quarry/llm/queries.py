@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (forest, lm_score, mixing, packing, passages, quality, secret_scan, simhash, topk,
-                        toxicity)
+from quarry.llm import (divergence, forest, lm_score, mixing, packing, passages, personal_data, quality,
+                        secret_scan, simhash, topk, toxicity)
 from quarry.llm.samples import labelled_texts
 
 #: Bounds of a classifier's training sample: texts of each label, characters of a text.
@@ -25,15 +25,32 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(folds))
 
 
-def secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document: counts and a digest of known shapes, and all spans found."""
-    found = table(spark, folder, "documents").select("doc_id", secret_scan.secret_spans(F.col("text")).alias("found"))
+def span_digest(found: DataFrame, known: list[str], more: list[str]) -> DataFrame:
+    """Per (doc_id, found): the number of spans of each kind, a digest of those of known kinds, and all spans as text."""
     count = lambda kind: F.size(F.filter("found", lambda s: s.kind == kind)).cast("long")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     return found.select(
-        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in secret_scan.KINDS],
-        F.sha2(listed(F.filter("found", lambda s: s.kind != "entropy")), 256).alias("base_sha256"),
-        listed(F.col("found")).alias("spans"))
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in known],
+        F.sha2(listed(F.filter("found", lambda s: s.kind.isin(known))), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"), *[count(kind).alias(f"n_{kind}") for kind in more])
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of known shapes, and all spans found."""
+    found = table(spark, folder, "documents").select("doc_id", secret_scan.secret_spans(F.col("text")).alias("found"))
+    return span_digest(found, [k for k in secret_scan.KINDS if k != "entropy"], ["entropy"])
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of known kinds, and all spans found."""
+    spans = personal_data.personal_spans(F.col("text"), personal_data.train(spark))
+    return span_digest(table(spark, folder, "documents").select("doc_id", spans.alias("found")),
+                       list(personal_data.KNOWN), list(personal_data.PROPOSED))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the 50 most telling terms of each source."""
+    return divergence.audit_sources(table(spark, folder, "documents"), min_docs=30, prior=5, top=50)
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
