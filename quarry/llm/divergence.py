@@ -29,7 +29,7 @@ PARTS = 1_000_000_000
 #: Different terms a task counts before it passes them on.
 HELD = 1_000_000
 #: Term counts that one task compares between sources, and numbers it holds at a time for that.
-BUCKET = 500_000
+BUCKET = 50_000
 CELLS = 4_000_000
 
 

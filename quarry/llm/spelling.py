@@ -24,7 +24,7 @@ from quarry.session import checkpoint_root
 #: Latin letters up to U+00FF, A-Z in lower case; everything else ends a word.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 0xC0 else 32 for b in range(256))
 #: Different words a task counts before it passes them on.
-HELD = 1_000_000
+HELD = 200_000
 
 
 def count_words(docs: DataFrame) -> DataFrame:
