@@ -31,12 +31,12 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-# Accepted text shapes, one per declared type.
-INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
-DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Accepted text shapes, one per declared type. They end with \z: $ would let a final line break pass.
+INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
+DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 TIME_TEXT = r"[0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?"
-DATE_TEXT = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T]{TIME_TEXT})?$|^[0-9]{{4}}(-[0-9]{{2}})?$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+DATE_TEXT = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T]{TIME_TEXT})?\z|^[0-9]{{4}}(-[0-9]{{2}})?\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def _trimmed(c: Column | str) -> Column:

@@ -91,7 +91,7 @@ def compact_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compact the stored order_items table in place; report rows and files per partition."""
     wh = warehouse(spark, source_dir)
     path = wh.table_path("order_items")
-    tables.compact_table(spark, path, ORDER_ITEMS.schema, ["date"], wh.staging("compact"))
+    tables.compact_table(spark, path, ORDER_ITEMS.stored_schema, ["date"], wh.staging("compact"))
     return tables.partition_file_counts(spark, path, ["date"]).select(
         F.col("date").cast("date"), F.col("row_count").cast("bigint"), F.col("file_count").cast("bigint"))
 

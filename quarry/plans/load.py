@@ -31,7 +31,7 @@ from quarry.sinks.warehouse import Warehouse
 from quarry.session import remove_own_path
 from quarry.sources.raw import landed_rows
 from quarry.sources.uploads import archive_plan
-from quarry.spec import DatasetSpec
+from quarry.spec import ORIGIN, ORIGIN_NAMES, DatasetSpec
 
 RECENCY = ("modified_at", "file_id")
 
@@ -58,8 +58,14 @@ def tag(survivors: DataFrame, spec: DatasetSpec, as_of: dt.date | None,
 
 def curated_rows(tagged: DataFrame, spec: DatasetSpec) -> DataFrame:
     """The row each key ends up with: the valid row of the latest upload holding one."""
+    return stored_rows(tagged, spec).select(*spec.column_names)
+
+
+def stored_rows(tagged: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """``curated_rows`` with the upload that supplied each row."""
     valid = tagged.where(F.col(REASON).isNull())
-    return latest_per_key(valid, spec.key, RECENCY, ("file_id", spec.row_column)).select(*spec.column_names)
+    return latest_per_key(valid, spec.key, RECENCY, ("file_id", spec.row_column)).select(
+        *spec.column_names, *[F.col(c).alias(f.name) for c, f in zip(RECENCY, ORIGIN)])
 
 
 def reject_rows(tagged: DataFrame, spec: DatasetSpec) -> DataFrame:
@@ -124,7 +130,7 @@ def apply_uploads(spark: SparkSession, wh: Warehouse, spec: DatasetSpec, raw: Da
     Writes, in this order: the curated table (upsert), the per-upload
     metrics, the batch's rejects and finally the manifest rows.  A crash before the
     manifest is written leaves the uploads pending; rerunning them is safe
-    because the upsert is idempotent and the rejects folder is per batch.
+    because the upsert is idempotent and never replaces a row of a later upload and the rejects folder is per batch.
     """
     journal = f"{wh.root}/touched/{batch}" if batch else None  # only a named batch can be retried as such
     batch = batch or uuid.uuid4().hex[:12]
@@ -151,9 +157,9 @@ def apply_uploads(spark: SparkSession, wh: Warehouse, spec: DatasetSpec, raw: Da
         survivors = stage(survivors, "survivors")
     tagged = stage(tag(survivors, spec, as_of, parents, bounds), "tagged")
 
-    result = upsert_table(spark, curated_rows(tagged, spec), wh.table_path(spec.name), spec.schema,
+    result = upsert_table(spark, stored_rows(tagged, spec), wh.table_path(spec.name), spec.stored_schema,
                           [spec.key], spec.partition_by, wh.staging(f"{spec.name}-merge"),
-                          check_unique=False, journal=journal)
+                          check_unique=False, journal=journal, recency=ORIGIN_NAMES)
     wh.record_metrics(upload_metrics(raw.select("file_id"), mine, tagged, spec), run_date, batch)
     rejected = wh.metrics().where(F.col("batch") == batch).agg(F.sum("rows_rejected")).first()[0]
     written = bool(rejected) and write_rejects(reject_rows(tagged, spec), wh.rejects_path(spec.name, run_date, batch))

@@ -20,10 +20,25 @@ from quarry.operators.quality import REASON
 
 MONEY = "decimal(38,12)"
 COUNT = "decimal(20,0)"
+# Decimals hold the sums of amounts below this. Larger ones have no cents as doubles; they are summed as such.
+EXACT_BELOW = 1e15
 
 
 def exact_money(c: str) -> Column:
-    return F.col(c).cast(MONEY)
+    """The amount as a decimal; NULL when it is too large to be summed as one (see ``huge_money``)."""
+    return F.when(F.abs(c) < EXACT_BELOW, F.col(c)).cast(MONEY)
+
+
+def huge_money(c: str) -> Column:
+    return F.when(F.abs(c) >= EXACT_BELOW, F.col(c))
+
+
+def money_total(count: Column | None = None) -> Column:
+    """``_sum`` and ``_huge`` together, or their average over ``count`` rows, rounded to cents."""
+    exact, huge = F.coalesce("_sum", F.lit(0).cast(MONEY)), F.coalesce("_huge", F.lit(0.0))
+    if count is None:
+        return F.round(exact, 2).cast("double") + huge
+    return F.when(count > 0, F.round(exact / count.cast(COUNT), 2).cast("double") + huge / count)
 
 
 def ratio(num: Column, den: Column, places: int, scale: int = 1) -> Column:
@@ -57,6 +72,7 @@ def _revenue_aggs() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("order_count"),
         F.sum(exact_money("total_amount")).alias("_sum"),
+        F.sum(huge_money("total_amount")).alias("_huge"),
         F.count("total_amount").alias("_n"),
     ]
 
@@ -65,9 +81,7 @@ def revenue_summary(orders: DataFrame) -> DataFrame:
     agg = orders.agg(*_revenue_aggs())
     return agg.select(
         F.col("order_count").cast("bigint"),
-        F.round(F.coalesce(F.col("_sum"), F.lit(0).cast(MONEY)), 2).cast("double").alias("total_revenue"),
-        F.round(F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n").cast(COUNT)), 2)
-        .cast("double").alias("avg_order_value"),
+        money_total().alias("total_revenue"), money_total(F.col("_n")).alias("avg_order_value"),
     )
 
 
@@ -76,12 +90,10 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
 
 
 def daily_revenue_from_sums(agg: DataFrame) -> DataFrame:
-    """Format per-date (order_count, exact ``_sum``, non-NULL count ``_n``) as daily revenue."""
+    """Format per-date (order_count, ``_sum``, ``_huge``, non-NULL count ``_n``) as daily revenue."""
     return agg.select(
         "date", F.col("order_count").cast("bigint"),
-        F.round(F.coalesce(F.col("_sum"), F.lit(0).cast(MONEY)), 2).cast("double").alias("revenue"),
-        F.round(F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n").cast(COUNT)), 2)
-        .cast("double").alias("avg_order_value"),
+        money_total().alias("revenue"), money_total(F.col("_n")).alias("avg_order_value"),
     )
 
 
@@ -226,11 +238,15 @@ def top_users_by_revenue(orders: DataFrame, k: int = 10) -> DataFrame:
     """
     per_user = (orders.where(F.col("total_amount").isNotNull())
                 .groupBy(F.trunc("date", "month").alias("month"), "user_id")
-                .agg(F.sum(exact_money("total_amount")).alias("_rev"), F.count(F.lit(1)).alias("orders")))
-    per_month = per_user.groupBy("month").agg(F.sum("_rev").alias("_month_rev"))
-    w = Window.partitionBy("month").orderBy(F.col("_rev").desc(), F.col("user_id").asc())
+                .agg(F.sum(exact_money("total_amount")).alias("_sum"), F.sum(huge_money("total_amount")).alias("_huge"),
+                     F.count(F.lit(1)).alias("orders")))
+    per_month = per_user.groupBy("month").agg(F.sum("_sum").alias("_month_sum"), F.sum("_huge").alias("_month_huge"))
+    w = Window.partitionBy("month").orderBy(F.coalesce("_huge", F.lit(0.0)).desc(), F.coalesce("_sum", F.lit(0).cast(MONEY)).desc(),
+                                            F.col("user_id").asc())
     top = per_user.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    share = F.when(F.col("_month_rev") != 0, F.round(F.col("_rev") * 100 / F.col("_month_rev"), 2))
+    exact_share = F.when(F.col("_month_sum") != 0, F.round(F.col("_sum") * 100 / F.col("_month_sum"), 2)).cast("double")
+    share = F.when(F.col("_month_huge").isNull(), exact_share).otherwise(
+        F.round(100 * F.coalesce("_huge", F.lit(0.0)) / F.col("_month_huge"), 2))
     return (top.join(per_month, "month", "inner")
             .select("month", F.col("rank").cast("int"), "user_id", F.col("orders").cast("bigint"),
-                    F.round("_rev", 2).cast("double").alias("revenue"), share.cast("double").alias("revenue_pct")))
+                    money_total().alias("revenue"), share.alias("revenue_pct")))

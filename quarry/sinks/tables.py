@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,7 +117,8 @@ class UpsertResult:
 
 def upsert_table(spark: SparkSession, source: DataFrame, path: str, schema: StructType,
                  keys: list[str], partition_by: tuple[str, ...], staging: str,
-                 check_unique: bool = True, journal: str | None = None) -> UpsertResult:
+                 check_unique: bool = True, journal: str | None = None,
+                 recency: tuple[str, ...] = ()) -> UpsertResult:
     """Merge ``source`` into the table at ``path`` on ``keys``.
 
     Matches replace all columns (and may move a row to another partition),
@@ -128,6 +130,9 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, schema: Stru
     ``journal`` names a file for the touched partitions of this very source:
     when the same source is merged again after a stop, the result also lists
     the partitions that the first attempt took rows from.
+
+    With ``recency`` columns, a source row only replaces a stored row that is not more recent, so
+    batches may be merged in any order and leave the same table.  A stored row without them is the older one.
     """
     finish_publish(spark, path, schema, partition_by)
     source = source.select(*schema.fieldNames())
@@ -146,6 +151,9 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, schema: Stru
         raise ValueError(f"source holds duplicate keys on {keys}; merge needs one row per key")
 
     target = read_table(spark, path, schema)
+    if recency:
+        newest_rows(source, target, keys, recency).write.options(**COMMIT_OPTIONS).parquet(f"{staging}/newest")
+        source = read_table(spark, f"{staging}/newest", schema)
     if not partition_by:
         write_table(merge_frames(target, source, keys), f"{staging}/merged")
         publish(spark, f"{staging}/merged", path, schema, partition_by, [])
@@ -177,6 +185,16 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, schema: Stru
     return UpsertResult(False, tuple(touched), tuple(emptied))
 
 
+def newest_rows(source: DataFrame, target: DataFrame, keys: list[str], recency: tuple[str, ...]) -> DataFrame:
+    """Source rows whose key the target lacks or holds in a row that is not more recent."""
+    present = [F.col(k).isNotNull() for k in keys]
+    batch_keys = checked_broadcast(source.select(*keys).where(reduce(Column.__and__, present)))
+    stored = (target.select(*keys, F.struct(*recency).alias("_stored")).join(batch_keys, keys, "left_semi"))
+    # Structs compare by their first difference, a NULL being the least value.
+    return (source.join(stored, keys, "left")
+            .where(F.col("_stored").isNull() | (F.struct(*recency) >= F.col("_stored"))).drop("_stored"))
+
+
 def publish(spark: SparkSession, merged: str, path: str, schema: StructType,
             partition_by: tuple[str, ...] | list[str], emptied: list[str]) -> None:
     """Replace the table's partitions (or the whole unpartitioned table) by the staged copy ``merged``.
@@ -238,9 +256,9 @@ def compact_table(spark: SparkSession, path: str, schema: StructType, partition_
 
     Rows are spread over a partition's files by a hash of the whole row, so a
     huge partition still writes from many tasks.  The rewrite is staged and
-    then published with a dynamic partition overwrite, which replaces each
-    partition's old files.
+    then published like a merge, so one that stops half way is finished by the next.
     """
+    finish_publish(spark, path, schema, partition_by)
     df = read_table(spark, path, schema)
     counts = df.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("_rows"))
     counts = counts.withColumn("_files", F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file))))
@@ -254,7 +272,7 @@ def compact_table(spark: SparkSession, path: str, schema: StructType, partition_
     n_out = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     out = bucketed.repartition(n_out, *partition_by, "_bucket").select(*schema.fieldNames())
     out.write.mode("overwrite").options(**COMMIT_OPTIONS).partitionBy(*partition_by).parquet(staging)
-    write_table_from_staging(spark, staging, path, schema, partition_by)
+    publish(spark, staging, path, schema, partition_by, [])
     remove_own_path(spark, staging)
 
 

@@ -84,6 +84,10 @@ class Warehouse:
     def table(self, spec: DatasetSpec) -> DataFrame:
         return read_table(self.spark, self.table_path(spec.name), spec.schema)
 
+    def stored(self, spec: DatasetSpec) -> DataFrame:
+        """The table with the upload that supplied each row (see ``quarry.spec.ORIGIN``)."""
+        return read_table(self.spark, self.table_path(spec.name), spec.stored_schema)
+
     def _batched(self, path: str, schema: StructType) -> DataFrame:
         """Read a table written one ``batch=…`` folder per load batch."""
         if not path_exists(self.spark, path):

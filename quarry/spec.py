@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StructField, StructType, TimestampNTZType
 
 from quarry.functions.rules import Rule
 
 
+#: Columns that stored rows carry besides the declared ones: the upload that supplied the row.  Uploads
+#: apply in the order of these columns.
+ORIGIN = (StructField("_modified_at", TimestampNTZType()), StructField("_file_id", LongType()))
+ORIGIN_NAMES = tuple(f.name for f in ORIGIN)
+
+
 @dataclass(frozen=True)
 class ForeignKey:
     """``column`` must exist as ``parent_column`` of the stored ``parent`` table."""
@@ -46,6 +52,11 @@ class DatasetSpec:
     def schema(self) -> StructType:
         return StructType([StructField(n, t, True) for n, t in self.columns])
 
+    @property
+    def stored_schema(self) -> StructType:
+        """The declared columns and the upload each stored row came from."""
+        return StructType([*self.schema.fields, *ORIGIN])
+
     @property
     def non_key_columns(self) -> list[str]:
         return [n for n in self.column_names if n != self.key]

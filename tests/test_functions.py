@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import casts, rules
 from quarry.operators import joins, quality
+from quarry.plans import reports
 from quarry.spec import DatasetSpec, ForeignKey
 from quarry.functions.rules import Rule, not_after_today, not_negative, required
 
@@ -51,6 +52,24 @@ def test_timestamp_cast_is_wall_clock(spark):
         t(2025, 1, 20, 9, 56, 1), t(2025, 1, 20, 9, 56, 1), t(2025, 1, 20), None, None, None]
 
 
+def test_no_cast_accepts_a_final_line_break(spark):
+    for text, cast in (("12", casts.to_int), ("12", casts.to_long), ("1.5", casts.to_double), ("2025-04-01", casts.to_date),
+                       ("2025-04", casts.to_date), ("2025-04-01 10:00:00", casts.to_timestamp)):
+        got = one_column(spark, [text, f"{text}\n", f"{text}\r\n", f"\n{text}"], cast)
+        assert got[0] is not None and got[1:] == [None] * 3
+
+
+def test_huge_amount_does_not_stop_revenue_reports(spark):
+    day = dt.date(2025, 3, 1)
+    rows = [(1, 7, day, 0.1), (2, 7, day, 0.2), (3, 8, day, None), (4, 8, dt.date(2025, 4, 1), 1e30), (5, 9, dt.date(2025, 4, 1), 2.5)]
+    orders = spark.createDataFrame(rows, "order_id int, user_id int, date date, total_amount double")
+    assert tuple(reports.revenue_summary(orders).first()) == (5, 1e30, 2.5e29)
+    daily = {r.date: tuple(r)[1:] for r in reports.daily_revenue(orders).collect()}
+    assert daily == {day: (3, 0.3, 0.15), dt.date(2025, 4, 1): (2, 1e30, 5e29)}
+    top = {(r.month.month, r.rank): (r.user_id, r.revenue, r.revenue_pct) for r in reports.top_users_by_revenue(orders).collect()}
+    assert top == {(3, 1): (7, 0.3, 100.0), (4, 1): (8, 1e30, 100.0), (4, 2): (9, 2.5, 0.0)}
+
+
 def test_cast_failed_flags_only_nonblank_lost_cells(spark):
     from pyspark.sql.types import IntegerType
 
