@@ -511,10 +511,13 @@ def _first_day(ds: str) -> str:
 )"""
 
 
+REPLAY_CTES = [
+    cast_cte("products"), dedupe_cte("products"), _replay_tagged("products"), _first_day("products"),
+    cast_cte("orders"), dedupe_cte("orders"), _replay_tagged("orders"), _first_day("orders"),
+    cast_cte("order_items"), dedupe_cte("order_items"), _replay_tagged("order_items")]
+
 REPLAY_DAILY_RUNS_SQL = with_ctes(
-    [cast_cte("products"), dedupe_cte("products"), _replay_tagged("products"), _first_day("products"),
-     cast_cte("orders"), dedupe_cte("orders"), _replay_tagged("orders"), _first_day("orders"),
-     cast_cte("order_items"), dedupe_cte("order_items"), _replay_tagged("order_items")],
+    REPLAY_CTES,
     """SELECT CAST(u.modified_at AS DATE) AS run_day, u.dataset, count(*) AS uploads,
   coalesce(max(c.rows_loaded), 0) AS rows_loaded, coalesce(max(c.rows_rejected), 0) AS rows_rejected
 FROM uploads u LEFT JOIN (""" + "\nUNION ALL\n".join(
@@ -546,3 +549,78 @@ DUPLICATE_COPY_RATE_SQL = with_ctes([], "SELECT * FROM (" + "\nUNION ALL\n".join
     AS repeat_pct
 FROM {DATASETS[ds]['raw']} r JOIN uploads u ON r.file_id = u.file_id AND u.dataset = '{ds}'
 GROUP BY r.file_id, u.dataset""" for ds in ("products", "orders", "order_items")) + ")")
+
+
+# --- history, customers and baskets -------------------------------------------
+
+USER_RETENTION_SQL = _report("orders", f"""SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later,
+  users, cohort_size, {exact_round_ratio("users", "cohort_size", 1, 100)} AS retention_pct
+FROM (SELECT f.cohort_month, m.month, count(DISTINCT m.user_id) AS users,
+        (SELECT count(*) FROM first_months s WHERE s.cohort_month = f.cohort_month) AS cohort_size
+      FROM (SELECT user_id, CAST(date_trunc('month', date) AS DATE) AS month FROM orders_final) m
+      JOIN first_months f USING (user_id) GROUP BY f.cohort_month, m.month)""").replace(
+    "\nSELECT cohort_month", """,
+first_months AS (SELECT user_id, CAST(date_trunc('month', min(date)) AS DATE) AS cohort_month FROM orders_final GROUP BY user_id)
+SELECT cohort_month""", 1)
+
+BOUGHT_TOGETHER_SQL = _report("order_items", """SELECT product_id, CAST(rank AS INTEGER) AS rank, companion_id, orders_together,
+  orders_together * CAST((SELECT count(DISTINCT order_id) FROM order_items_final) AS DOUBLE)
+    / ((SELECT count(DISTINCT order_id) FROM order_items_final i WHERE i.product_id = t.product_id)
+       * CAST((SELECT count(DISTINCT order_id) FROM order_items_final i WHERE i.product_id = t.companion_id) AS DOUBLE)) AS lift
+FROM (SELECT a.product_id, b.product_id AS companion_id, count(DISTINCT a.order_id) AS orders_together,
+        row_number() OVER (PARTITION BY a.product_id ORDER BY count(DISTINCT a.order_id) DESC, b.product_id) AS rank
+      FROM order_items_final a JOIN order_items_final b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+      GROUP BY a.product_id, b.product_id) t
+WHERE rank <= 10""")
+
+LINES_OFF_ORDER_DATE_SQL = _report("order_items", """SELECT i.id, i.order_id, i.date AS line_date, o.date AS order_date
+FROM order_items_final i JOIN orders_final o USING (order_id) WHERE i.date IS DISTINCT FROM o.date""")
+
+PRODUCT_HISTORY_SQL = with_ctes(chain("products", False), """SELECT product_id, CAST(row_number() OVER w AS INTEGER) AS version,
+  modified_at AS valid_from, lead(modified_at) OVER w AS valid_to, department_id, department, product_name
+FROM (SELECT *, lag(struct_pack(a := department_id, b := department, c := product_name)) OVER w
+          IS DISTINCT FROM struct_pack(a := department_id, b := department, c := product_name) AS begins
+      FROM products_tagged WHERE _rejection_reason IS NULL
+      WINDOW w AS (PARTITION BY product_id ORDER BY modified_at, file_id))
+WHERE begins WINDOW w AS (PARTITION BY product_id ORDER BY modified_at, file_id)""")
+
+REVENUE_RESTATEMENTS_SQL = with_ctes(chain("orders", False), """SELECT reported_month, CAST(date_trunc('month', date) AS DATE) AS order_month,
+  count(*) AS order_count, CAST(round(coalesce(sum(CAST(total_amount AS DECIMAL(38,12))), 0), 2) AS DOUBLE) AS revenue
+FROM (SELECT m.reported_month, t.*, row_number() OVER (
+        PARTITION BY m.reported_month, order_id ORDER BY modified_at DESC, file_id DESC) AS k
+      FROM (SELECT DISTINCT CAST(date_trunc('month', modified_at) AS DATE) AS reported_month FROM uploads WHERE dataset = 'orders') m
+      JOIN orders_tagged t ON date_trunc('month', t.modified_at) <= m.reported_month
+      WHERE _rejection_reason IS NULL)
+WHERE k = 1 GROUP BY ALL""")
+
+
+# --- corrections -----------------------------------------------------------------
+
+BACKFILL_ORDERS_SQL = with_ctes(chain("orders"), """SELECT f.order_id, CASE WHEN EXISTS (
+    SELECT 1 FROM orders_tagged t WHERE t.order_id = f.order_id AND _rejection_reason IS NULL AND modified_at >= TIMESTAMP '2025-04-01')
+  THEN 'superseded' ELSE 'inserted' END AS outcome, order_num, user_id, order_timestamp, total_amount, date
+FROM orders_final f WHERE order_id IN (
+  SELECT order_id FROM orders_tagged WHERE _rejection_reason IS NULL AND modified_at < TIMESTAMP '2025-04-01')""")
+
+
+def without_truncated(sql: str) -> str:
+    """The statement as if truncated uploads had never arrived."""
+    return sql.replace("FROM landed_files\n", """FROM landed_files
+  WHERE (declared_size_bytes IS NULL OR declared_size_bytes = size_bytes) AND file_id IN (SELECT file_id FROM landed_files
+""", 1).replace("ends_with(lower(path), '.xlsx')))\n)", "ends_with(lower(path), '.xlsx'))))\n)", 1)
+
+
+RETRACT_TRUNCATED_UPLOADS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{ds}' AS dataset, b.{DATASETS[ds]['key']} AS row_key,
+  CASE WHEN a.{DATASETS[ds]['key']} IS NULL THEN 'removed' ELSE 'restored' END AS change
+FROM ({before}) b LEFT JOIN ({without_truncated(before)}) a ON a.{DATASETS[ds]['key']} = b.{DATASETS[ds]['key']}
+WHERE {' OR '.join(f'a.{c} IS DISTINCT FROM b.{c}' for c in names(ds))}"""
+    for ds, before in (("products", LOAD_PRODUCTS_SQL), ("orders", LOAD_ORDERS_SQL), ("order_items", LOAD_ORDER_ITEMS_SQL)))
+
+RETRY_ORPHANS_SQL = with_ctes(
+    REPLAY_CTES, f"""SELECT {', '.join(names("order_items"))}, run_day, _rejection_reason
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY modified_at DESC, file_id DESC) AS k
+      FROM order_items_replayed
+      WHERE _rejection_reason IS NULL OR (_rejection_reason LIKE 'orphan%'
+        AND order_id IN (SELECT order_id FROM orders_first) AND product_id IN (SELECT product_id FROM products_first)))
+WHERE k = 1 AND _rejection_reason IS NOT NULL""")

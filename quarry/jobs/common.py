@@ -5,18 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from quarry.operators.joins import checked_broadcast
-from quarry.operators.quality import REASON
 from quarry.plans.retail import EXAMPLE_RUN_DATE, SPECS
 from quarry.plans.runs import curated_warehouse
-from quarry.sinks.rejects import read_rejects
-from quarry.session import path_exists
+from quarry.sinks.quarantine import quarantined_rows, reject_schema
 from quarry.sinks.warehouse import Warehouse
 from quarry.sources.raw import RawZone
-from quarry.spec import DatasetSpec
 
 RUN_DATE: dt.date = EXAMPLE_RUN_DATE
 EXAMPLE_DAY = dt.date(2025, 4, 1)
@@ -34,31 +28,10 @@ def table(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
     return warehouse(spark, source_dir).table(SPECS[dataset])
 
 
-def reject_schema(spec: DatasetSpec) -> StructType:
-    return StructType(
-        [StructField("file_id", LongType()), StructField(spec.row_column, IntegerType())]
-        + list(spec.schema.fields)
-        + [StructField(REASON, StringType())]
-    )
-
-
 def stored_rejects(wh: Warehouse, dataset: str) -> DataFrame:
-    """Every committed reject row the warehouse holds for ``dataset``, read back from its CSV files.
-
-    A batch's rejects count only for uploads the manifest records under that
-    batch, so rejects of a run that stopped before recording its uploads are
-    superseded by the rerun's instead of being counted twice.
-    """
+    """Every committed reject row the warehouse holds for ``dataset``, read back from its CSV files."""
     spec = SPECS[dataset]
-    schema = reject_schema(spec)
-    path = wh.rejects_path(dataset)
-    if not path_exists(wh.spark, path):
-        return wh.spark.createDataFrame([], schema)
-    rows = read_rejects(wh.spark, path, schema).withColumn(
-        "_batch", F.regexp_extract(F.col("_metadata.file_path"), "/batch=([^/]+)/", 1))
-    committed = checked_broadcast(
-        wh.manifest().where(F.col("dataset") == dataset).select(F.col("batch").alias("_batch"), "file_id"))
-    return rows.join(committed, ["_batch", "file_id"], "left_semi").select(*schema.fieldNames())
+    return quarantined_rows(wh, spec).select(*reject_schema(spec).fieldNames())
 
 
 def rejects(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:

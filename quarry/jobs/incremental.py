@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from quarry.jobs.common import RUN_DATE, reject_schema, warehouse, zone
 from quarry.operators.dedupe import latest_per_key
 from quarry.operators.merge import change_kinds
 from quarry.operators.quality import REASON
-from quarry.plans import load
+from quarry.plans import corrections, load
+from quarry.plans.replay import replay_warehouse
 from quarry.plans.retail import ORDER_ITEMS, ORDERS, PRODUCTS, SPECS
 from quarry.plans.runs import fresh_warehouse, pending_uploads, run_loads
 from quarry.plans.runs import register_tables as register
@@ -163,3 +166,40 @@ def replay_daily_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     from quarry.plans.replay import replay_daily_runs as replay
 
     return replay(zone(spark, source_dir))
+
+
+BACKFILL_FROM = dt.datetime(2025, 4, 1)
+
+
+def backfill_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the uploads since April first, then all earlier ones; show what became of each order of the earlier ones.
+
+    'inserted' means that the table had no such order before; 'superseded' that it kept a later upload's row.
+    """
+    z, wh = zone(spark, source_dir), fresh_warehouse(spark, "backfill")
+    uploads = z.uploads({"orders": ORDERS})
+    raw = z.table("raw_orders")
+    early = F.col("modified_at") < F.lit(BACKFILL_FROM).cast("timestamp_ntz")
+    for part in (uploads.where(~early), uploads.where(early)):
+        load.apply_uploads(spark, wh, ORDERS, raw, part, RUN_DATE, SPECS)
+    carried = load.tagged_rows(raw, uploads.where(early), ORDERS, RUN_DATE).where(F.col(REASON).isNull()).select("order_id")
+    from_early = F.col("_modified_at") < F.lit(BACKFILL_FROM).cast("timestamp_ntz")
+    return wh.stored(ORDERS).join(carried, "order_id", "left_semi").select(
+        "order_id", F.when(from_early, "inserted").otherwise("superseded").alias("outcome"),
+        *[c for c in ORDERS.column_names if c != "order_id"])
+
+
+def retry_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay the uploads day by day, then load the order lines whose order or product arrived after them."""
+    wh = fresh_warehouse(spark, "retry")
+    replay_warehouse(spark, zone(spark, source_dir), wh)
+    recovered = corrections.retry_orphans(spark, wh, ORDER_ITEMS, "first")
+    return recovered.select(*ORDER_ITEMS.column_names, F.col("run_date").alias("run_day"), REASON)
+
+
+def retract_truncated_uploads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all uploads, then take those back whose size is not what their uploader announced."""
+    z, wh = zone(spark, source_dir), fresh_warehouse(spark, "retract")
+    run_loads(spark, z, wh, RUN_DATE)
+    truncated = up.size_mismatches(z.uploads(SPECS, ("declared_size_bytes",)))
+    return corrections.retract_uploads(spark, z, wh, truncated, RUN_DATE, "truncated")

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.jobs.common import EXAMPLE_DAY, rejects, table
+from quarry.jobs.common import EXAMPLE_DAY, RUN_DATE, rejects, table, warehouse, zone
+from quarry.plans import history, load
 from quarry.plans import reports as r
+from quarry.plans.retail import ORDERS, PRODUCTS, SPECS
+from quarry.session import list_dir
+from quarry.sinks.buckets import bucketed_table
+
+ROWS_PER_BUCKET = 2_000_000
 
 
 def top_orders_for_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,3 +106,43 @@ def approx_frequent_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_users_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten biggest buyers of every month by revenue, with their share of the month."""
     return r.top_users_by_revenue(table(spark, source_dir, "orders"))
+
+
+def user_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly cohorts of new buyers and the share of them that orders again in each later month."""
+    return r.user_retention(table(spark, source_dir, "orders"))
+
+
+def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every product, the ten products most often found in the same order."""
+    return r.bought_together(table(spark, source_dir, "order_items"))
+
+
+def lines_off_order_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines filed under another date than their order.
+
+    Lines and orders are kept in as many buckets of ``order_id``, for this and any other join on it.  A copy
+    belongs to one state of its table: the next load makes a new one.
+    """
+    wh = warehouse(spark, source_dir)
+    buckets = 8 + (wh.row_bound("order_items") or 0) // ROWS_PER_BUCKET
+    copies = {}
+    for name in ("order_items", "orders"):
+        state = max(changed for child, _, _, changed in list_dir(spark, wh.table_path(name)) if child == "_SUCCESS")
+        path = f"{wh.root}/by_order/{name}-{state}-{buckets}"
+        copies[name] = bucketed_table(spark, f"{name}_by_order_{zlib.crc32(path.encode())}", path,
+                                      wh.table(SPECS[name]), "order_id", buckets)
+    return r.lines_off_order_date(copies["order_items"], copies["orders"])
+
+
+def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each catalogue product with its period of validity."""
+    z = zone(spark, source_dir)
+    return history.versions(load.tagged_rows(z.table("raw_products"), z.uploads(SPECS), PRODUCTS, RUN_DATE), PRODUCTS)
+
+
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the revenue of each month looked after the uploads of that and each later month."""
+    z = zone(spark, source_dir)
+    uploads = z.uploads({"orders": ORDERS})
+    return history.revenue_restatements(load.tagged_rows(z.table("raw_orders"), uploads, ORDERS, RUN_DATE), uploads)

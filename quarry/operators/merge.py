@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from quarry.operators.joins import checked_broadcast
 
 
-def merge_frames(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
-    """Target rows whose key is not in the source, plus every source row.
+def merge_frames(target: DataFrame, source: DataFrame, keys: list[str], replaced: DataFrame | None = None) -> DataFrame:
+    """Target rows whose key is not in the source (or in ``replaced``, if given), plus every source row.
 
     A match replaces all columns (NULLs included); keys compare with ``=``, so
     NULL keys never match.  Applying the same source twice gives the same
     result.  A batch small enough to broadcast (checked) removes its matches
     from the target without shuffling the target.
     """
-    kept = target.join(checked_broadcast(source.select(*keys)), keys, "left_anti")
+    kept = target.join(checked_broadcast(source.select(*keys) if replaced is None else replaced), keys, "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
 

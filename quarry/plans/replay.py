@@ -15,14 +15,19 @@ the day-by-day loop: the work grows with the data, not with days x data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import broadcast_row_limit
 from quarry.operators.quality import REASON, first_failure
 from quarry.plans import load
 from quarry.plans.retail import LOAD_ORDER, RAW_TABLES, SPECS
+from quarry.session import remove_own_path
+from quarry.sinks.quarantine import add_rejects
+from quarry.sinks.tables import write_table
+from quarry.sinks.warehouse import Warehouse
 from quarry.sources.raw import RawZone
+from quarry.sources.uploads import basename
 
 RUN_DAY = "run_day"
 
@@ -80,3 +85,22 @@ def replay_daily_runs(zone: RawZone) -> DataFrame:
     return (listed.join(counts, [RUN_DAY, "dataset"], "left").fillna(0, ["rows_loaded", "rows_rejected"])
             .select(RUN_DAY, "dataset", F.col("uploads").cast("bigint"),
                     F.col("rows_loaded").cast("bigint"), F.col("rows_rejected").cast("bigint")))
+
+
+def replay_warehouse(spark: SparkSession, zone: RawZone, wh: Warehouse) -> None:
+    """Fill ``wh`` with what a load per day over the upload history leaves: tables, quarantine and manifest."""
+    uploads = zone.uploads(SPECS).withColumn("run_date", F.to_date("modified_at")).withColumn(
+        "batch", F.concat(F.lit("day-"), F.col("run_date").cast("string")))
+    archive = F.concat_ws("/", F.lit("archived"), F.col("run_date").cast("string"), basename())
+    manifest = uploads.withColumn("archive_path", archive)
+    manifest.write.partitionBy("batch").parquet(wh.manifest_path)
+    for name, tagged in replay_tagged(zone).items():
+        spec = SPECS[name]
+        staged = wh.staging(f"{name}-replay")
+        tagged.write.parquet(staged)
+        tagged = spark.read.parquet(staged)
+        write_table(load.stored_rows(tagged, spec), wh.table_path(name), spec.partition_by, spread_by=[spec.key])
+        rejects = load.reject_rows(tagged, spec)
+        if not rejects.isEmpty():
+            add_rejects(wh, spec, rejects.join(uploads.select("file_id", "batch"), "file_id"), "replay")
+        remove_own_path(spark, staged)

@@ -250,3 +250,56 @@ def top_users_by_revenue(orders: DataFrame, k: int = 10) -> DataFrame:
     return (top.join(per_month, "month", "inner")
             .select("month", F.col("rank").cast("int"), "user_id", F.col("orders").cast("bigint"),
                     money_total().alias("revenue"), share.alias("revenue_pct")))
+
+
+# --- customers and baskets ---------------------------------------------------
+
+def user_retention(orders: DataFrame) -> DataFrame:
+    """Per cohort (month of a user's first order) and later month: how many of its users ordered again.
+
+    Orders shrink to one row per user and month before anything else.
+    """
+    active = orders.select("user_id", F.trunc("date", "month").alias("month")).distinct()
+    active = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    later = F.months_between("month", "cohort_month").cast("int")
+    users = active.groupBy("cohort_month", later.alias("months_later")).agg(F.count(F.lit(1)).alias("users"))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("users"))).over(Window.partitionBy("cohort_month"))
+    return users.withColumn("cohort_size", size).select(
+        "cohort_month", "months_later", "users", "cohort_size",
+        ratio(F.col("users"), F.col("cohort_size"), 1, 100).alias("retention_pct"))
+
+
+BASKET_PART = 256
+
+
+def bought_together(items: DataFrame, k: int = 10) -> DataFrame:
+    """Per product, the ``k`` products found most often in the same order, with their lift.
+
+    Products of an order meet in parts of about ``BASKET_PART`` products, so an order with thousands of them is
+    spread over many tasks like any other work.  Pairs are counted before they are shuffled: a product in a tenth of all
+    orders is a few rows per task.
+    """
+    baskets = items.select("order_id", "product_id").where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).distinct()
+    parts = baskets.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / BASKET_PART).alias("parts"))
+    sized = baskets.join(parts, "order_id")
+    one = sized.select("order_id", "product_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"))
+    other = sized.select("order_id", F.col("product_id").alias("companion_id"), F.pmod(F.xxhash64("product_id"), "parts").alias("part"))
+    once = (one.join(other, ["order_id", "part"]).where(F.col("product_id") < F.col("companion_id"))
+            .groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("orders_together")))
+    pair = lambda a, b: F.struct(F.col(a).alias("product_id"), F.col(b).alias("companion_id"))
+    both = once.select("orders_together", F.explode(F.array(pair("product_id", "companion_id"), pair("companion_id", "product_id"))).alias("p"))
+    w = Window.partitionBy("product_id").orderBy(F.col("orders_together").desc(), F.col("companion_id").asc())
+    top = both.select("p.*", "orders_together").withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    holding = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
+    companions = holding.select(F.col("product_id").alias("companion_id"), F.col("_orders").alias("_companion_orders"))
+    total = parts.agg(F.count(F.lit(1)).alias("_total"))
+    lift = F.col("orders_together") * F.col("_total").cast("double") / (F.col("_orders") * F.col("_companion_orders").cast("double"))
+    return (top.join(holding, "product_id").join(companions, "companion_id").join(F.broadcast(total))  # one row
+            .select("product_id", "rank", "companion_id", "orders_together", lift.alias("lift")))
+
+
+def lines_off_order_date(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Stored lines whose own date is missing or differs from their order's."""
+    lines = items.select("id", "order_id", F.col("date").alias("line_date"))
+    return (lines.join(orders.select("order_id", F.col("date").alias("order_date")), "order_id")
+            .where(~F.col("line_date").eqNullSafe(F.col("order_date"))).select("id", "order_id", "line_date", "order_date"))

@@ -118,7 +118,7 @@ class UpsertResult:
 def upsert_table(spark: SparkSession, source: DataFrame, path: str, schema: StructType,
                  keys: list[str], partition_by: tuple[str, ...], staging: str,
                  check_unique: bool = True, journal: str | None = None,
-                 recency: tuple[str, ...] = ()) -> UpsertResult:
+                 recency: tuple[str, ...] = (), gone: DataFrame | None = None) -> UpsertResult:
     """Merge ``source`` into the table at ``path`` on ``keys``.
 
     Matches replace all columns (and may move a row to another partition),
@@ -133,6 +133,7 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, schema: Stru
 
     With ``recency`` columns, a source row only replaces a stored row that is not more recent, so
     batches may be merged in any order and leave the same table.  A stored row without them is the older one.
+    ``gone`` lists keys whose stored rows go, whether or not the source has a new row for them.
     """
     finish_publish(spark, path, schema, partition_by)
     source = source.select(*schema.fieldNames())
@@ -154,15 +155,18 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, schema: Stru
     if recency:
         newest_rows(source, target, keys, recency).write.options(**COMMIT_OPTIONS).parquet(f"{staging}/newest")
         source = read_table(spark, f"{staging}/newest", schema)
+    source_keys = source.select(*keys)
+    if gone is not None:
+        gone.select(*keys).write.options(**COMMIT_OPTIONS).parquet(f"{staging}/gone")
+        source_keys = source_keys.unionByName(spark.read.parquet(f"{staging}/gone"))
     if not partition_by:
-        write_table(merge_frames(target, source, keys), f"{staging}/merged")
+        write_table(merge_frames(target, source, keys, source_keys), f"{staging}/merged")
         publish(spark, f"{staging}/merged", path, schema, partition_by, [])
         remove_own_path(spark, staging)
         return UpsertResult(False, ((),), ())
 
     pcols = list(partition_by)
     # Partitions of matched target rows: scan only key and partition columns.
-    source_keys = source.select(*keys)
     for k in keys:
         source_keys = source_keys.where(F.col(k).isNotNull())
     # A daily batch is small next to the table: its keys are broadcast (after a
@@ -175,7 +179,7 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, schema: Stru
         touched += [t for t in read_journal(spark, journal, schema, pcols) if t not in touched]
         write_text(spark, journal, json.dumps([[None if v is None else str(v) for v in t] for t in touched]))
 
-    merged = merge_frames(target.where(partition_filter(pcols, touched)), source, keys)
+    merged = merge_frames(target.where(partition_filter(pcols, touched)), source, keys, source_keys)
     write_table(merged, f"{staging}/merged", pcols, spread_by=keys)
     staged = read_table(spark, f"{staging}/merged", schema)
     present = {tuple(r) for r in staged.select(*pcols).distinct().collect()}
