@@ -624,3 +624,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY modified_at DESC, fi
       WHERE _rejection_reason IS NULL OR (_rejection_reason LIKE 'orphan%'
         AND order_id IN (SELECT order_id FROM orders_first) AND product_id IN (SELECT product_id FROM products_first)))
 WHERE k = 1 AND _rejection_reason IS NOT NULL""")
+
+LINES_WITH_CONTEXT_SQL = _report("order_items", """SELECT i.id, i.order_id, i.product_id, i.reordered, i.order_timestamp, i.date,
+  o.total_amount, p.product_name, p.department
+FROM order_items_final i JOIN orders_final o USING (order_id) JOIN products_final p USING (product_id)""")

@@ -303,3 +303,11 @@ def lines_off_order_date(items: DataFrame, orders: DataFrame) -> DataFrame:
     lines = items.select("id", "order_id", F.col("date").alias("line_date"))
     return (lines.join(orders.select("order_id", F.col("date").alias("order_date")), "order_id")
             .where(~F.col("line_date").eqNullSafe(F.col("order_date"))).select("id", "order_id", "line_date", "order_date"))
+
+
+def lines_with_context(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Every stored line with its order's amount and its product's name and department."""
+    lines = items.select("id", "order_id", "product_id", "reordered", "order_timestamp", "date")
+    dim = checked_broadcast(products.select("product_id", "product_name", "department"))
+    return (lines.join(orders.select("order_id", "total_amount"), "order_id").join(dim, "product_id")
+            .select(*lines.columns, "total_amount", "product_name", "department"))

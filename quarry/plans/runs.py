@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from quarry.plans.load import BatchOutcome, apply_uploads
 from quarry.plans.retail import LOAD_ORDER, RAW_TABLES, SPECS, spec_for
 from quarry.session import checkpoint_root, input_fingerprint, path_exists, read_text, write_text
+from quarry.sinks.archive import archive_loaded
 from quarry.sinks.tables import register_table
 from quarry.sinks.warehouse import Warehouse
 from quarry.sources.folder import FileZone
@@ -56,15 +57,21 @@ def load_waves(names: list[str]) -> list[list[str]]:
 
 def run_loads(spark: SparkSession, zone: RawZone | FileZone, wh: Warehouse, run_date: dt.date,
               datasets: list[str] | tuple[str, ...] | None = None,
-              as_of: dt.date | None = None, register: bool = False) -> list[BatchOutcome]:
+              as_of: dt.date | None = None, register: bool = False,
+              archive: str | None = None) -> list[BatchOutcome]:
     """Load the pending uploads of ``datasets`` (default: all three) into ``wh``.
 
     Datasets without a dependency between them (the catalogue and the orders)
     load at the same time as concurrent Spark jobs; a child loads only after
     all its parents are stored, and a failing parent raises before any of its
     children start.
+
+    With ``archive``, every file that is stored and recorded is moved below that folder, to the archive path
+    that the manifest gives it; files left by a run that stopped before moving them are moved first.
     """
     names = ordered_datasets(datasets)
+    if archive:
+        archive_loaded(spark, zone.uploads(SPECS), wh.manifest(), archive)
     pending = pending_uploads(zone, wh).cache()
     outcomes: list[BatchOutcome] = []
     try:
@@ -82,6 +89,8 @@ def run_loads(spark: SparkSession, zone: RawZone | FileZone, wh: Warehouse, run_
                 outcomes.extend(f.result() for f in futures)
     finally:
         pending.unpersist()
+    if archive:
+        archive_loaded(spark, zone.uploads(SPECS), wh.manifest(), archive)
     if register:
         register_tables(spark, wh, names)
     return outcomes

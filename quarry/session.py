@@ -63,6 +63,18 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool, int, int]]
     return sorted(out)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Move a file within its file system; an error if it can't be moved."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.rename(hpath, _fs_and_path(spark, target)[1]):
+        raise OSError(f"{path} could not be moved to {target}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file (overwriting it)."""
     fs, hpath = _fs_and_path(spark, path)

@@ -8,6 +8,9 @@ import os
 import zipfile
 from xml.sax.saxutils import escape
 
+import pytest
+
+from quarry.plans import runs
 from quarry.plans.retail import SPECS
 from quarry.plans.runs import fresh_warehouse, pending_uploads, run_loads
 from quarry.sources.decode import csv_rows
@@ -97,3 +100,43 @@ def test_only_pending_files_are_opened(spark):
 def test_empty_folder_has_no_uploads(spark):
     zone, wh = FileZone(spark, local_folder(spark)), fresh_warehouse(spark, "empty")
     assert [o.uploads for o in run_loads(spark, zone, wh, RUN_DATE, ["products", "orders"])] == [0, 0]
+
+
+def test_files_move_to_the_archive_even_after_a_stop(spark, monkeypatch):
+    # Made-up shop files.
+    base = local_folder(spark)
+    folder = f"{base}/raw"
+    head = b"product_id,department_id,department,product_name\n"
+    put(folder, "products/a.csv", head + b"1,2,Dairy,Milk\n", 1)
+    put(folder, "products/north/b.csv", head + b"1,2,Dairy,Whole milk\n2,2,Dairy,\n", 2)
+    put(folder, "products/~$a.csv", b"lock", 3)
+    put(folder, "products/notes.txt", b"notes", 3)
+    zone, wh = FileZone(spark, folder), fresh_warehouse(spark, "archive")
+    whole = runs.archive_loaded
+    calls = iter([whole, None])
+
+    def stop(*args):
+        step = next(calls)
+        if step is None:
+            raise OSError("stopped before moving")
+        return step(*args)
+
+    monkeypatch.setattr(runs, "archive_loaded", stop)
+    with pytest.raises(OSError, match="stopped"):
+        run_loads(spark, zone, wh, RUN_DATE, ["products"], archive=base)
+    monkeypatch.undo()
+    stored = wh.table(SPECS["products"]).collect()
+    assert [r.product_name for r in stored] == ["Whole milk"]
+    assert sorted(os.listdir(f"{folder}/products")) == ["a.csv", "north", "notes.txt", "~$a.csv"]
+
+    outcomes = run_loads(spark, zone, wh, RUN_DATE, ["products"], archive=base)
+    assert [o.uploads for o in outcomes] == [0] and wh.manifest().count() == 2
+    assert wh.table(SPECS["products"]).collect() == stored
+    left = sorted(f for _, _, names in os.walk(folder) for f in names if not f.endswith(".crc"))
+    assert left == ["notes.txt", "~$a.csv"]
+    archive = f"{base}/archived/{RUN_DATE}"
+    assert sorted(f for f in os.listdir(archive) if not f.endswith(".crc")) == ["a.csv", "b.csv"]
+
+    put(folder, "products/a.csv", head + b"3,2,Dairy,Butter\n", 4)  # the name is taken in today's archive
+    run_loads(spark, zone, wh, RUN_DATE, ["products"], archive=base)
+    assert wh.table(SPECS["products"]).count() == 2 and len([f for f in os.listdir(archive) if f.endswith("a.csv")]) == 2
