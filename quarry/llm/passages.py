@@ -1,22 +1,21 @@
-"""Remove passages that repeat across documents, wherever they start and end.
-
-A passage is ``MIN_WORDS`` words in a row. Of all places that hold a passage, the first one (smallest
-doc_id, then position) keeps it and its words go from all others, so longer repeats go whole, to the
-word. Passages compare by their lower-case words: white space and letter case make no difference, and
-short phrases that languages repeat anyway are left alone.
-
-Comparing the passages at every word would shuffle many times the text. So each passage is filed under
-its mark, the least hash among its ``MARK_WORDS``-word pieces: equal passages have equal marks, and
-neighbours mostly share one, which makes them a stretch. A mark with one stretch repeats nothing. Where
-all stretches of a mark are equal, all but the first go. Only where they differ, as at the ends of
-a repeat, are their passages compared one by one.
+"""Remove passages that repeat across documents, sentence by sentence.
+
+Runs of consecutive sentences with ``MIN_WORDS`` words or more are compared by a hash over all documents.
+A run's first occurrence (smallest doc_id, then position) stays; the sentences of all others go. Runs compare
+by their lower-case words, so white space and letter case make no difference, and short phrases that
+languages repeat anyway are left alone.
+
+Not every run needs a hash. From each sentence on, the shortest long enough run is taken, and the shortest one
+that ends with it: together these cover every longer run that repeats, from its first sentence to its last.
+A sentence goes whole or not at all. Very long ones, such as texts without full stops, are cut behind certain
+words first; equal passages are cut at equal places, wherever they begin.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
-from itertools import chain
+import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,89 +24,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIN_WORDS = 20
-MARK_WORDS = 8
-WORD = re.compile(r"\S+")
-
-
-class WordHashes(dict):
-    """Hash of each word, computed when it is first asked for."""
-
-    def __missing__(self, word: str) -> int:
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def hashed_words(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all texts' words in a row, and the number of words of each text."""
-    words = [t.lower().split() for t in texts]
-    lengths = np.array([len(w) for w in words], np.int64)
-    return np.fromiter(map(WordHashes().__getitem__, chain.from_iterable(words)), np.uint64, lengths.sum()), lengths
-
-
-def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    m = (a ^ (a >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + b
-    return (m ^ (m >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-
-
-def piece_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """Hash of the ``size`` words from each position on, from hashes of pieces half as long."""
-    if len(words) < size:
-        return words[:0]
-    width = 1
-    while 2 * width <= size:
-        words, width = mixed(words[:-width], words[width:]), 2 * width
-    rest = size - width
-    return mixed(words[:-rest], words[rest:]) if rest else words
-
-
-def stretches(texts: Iterable[str]) -> tuple[np.ndarray, ...]:
-    """Mark, content hash, number of the text, first word and word behind the last of every stretch."""
-    words, lengths = hashed_words(texts)
-    text = np.repeat(np.arange(len(lengths)), lengths)
-    start = np.arange(len(words)) - (np.cumsum(lengths) - lengths)[text]
-    at = np.flatnonzero(start + MIN_WORDS <= lengths[text])  # a passage ends in the text it starts in
-    if not len(at):
-        return tuple(np.empty(0, np.int64) for _ in range(5))
-    passages, pieces = piece_hashes(words, MIN_WORDS), piece_hashes(words, MARK_WORDS)
-    place = at + np.lib.stride_tricks.sliding_window_view(pieces, MIN_WORDS - MARK_WORDS + 1).argmin(1)[at]
-    new = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-    first, last = at[new], at[np.r_[new[1:], len(at)] - 1]
-    content = mixed(passages[first], passages[last]) + (last - first).astype(np.uint64)
-    return pieces[place[new]].view(np.int64), content.view(np.int64), text[first], start[first], start[last] + MIN_WORDS
-
-
-def hashed_stretches(docs: DataFrame) -> DataFrame:
-    """One row per stretch: hash (its mark), content, doc_id, start and end (word numbers)."""
+#: Sentences with more words are cut behind about every eighth, chosen by the word itself.
+LONG = 40
+CUT_EVERY = 8
+SENTENCE_END = re.compile(r"[.!?]+\s+|[。！？]+\s*|\n+")
+WORD = re.compile(r"\S+\s*")
+
+
+def sentences(text: str) -> list[str]:
+    """The text cut behind every sentence and line, and within very long ones; joined, the parts are the text again."""
+    ends = [m.end() for m in SENTENCE_END.finditer(text)]
+    parts = []
+    for a, b in zip([0, *ends], [*ends, len(text)]):
+        if b - a > 2 * LONG and len(text[a:b].split()) > LONG:
+            cuts = [a + m.end() for m in WORD.finditer(text[a:b]) if zlib.crc32(m.group().strip().lower().encode()) % CUT_EVERY == 0]
+            parts += [text[c:d] for c, d in zip([a, *cuts], [*cuts, b])]
+        else:
+            parts.append(text[a:b])
+    return [p for p in parts if p] or [text]
+
+
+def runs(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, int]]:
+    """(hash, first sentence, sentence behind the last) of the shortest runs from and up to every sentence."""
+    words = [s.lower().split() for s in sentences(text)]
+    total = np.r_[0, np.cumsum([len(w) for w in words])]
+    number = np.arange(len(words))
+    ends = np.searchsorted(total, total[:-1] + min_words)
+    starts = np.searchsorted(total, total[1:] - min_words, "right") - 1
+    spans = {*zip(number.tolist(), ends.tolist()), *zip(starts.tolist(), (number + 1).tolist())}
+    plain = [" ".join(w) for w in words]
+    return [(xxhash.xxh3_64_intdigest(" ".join(filter(None, plain[a:b]))) - (1 << 63), a, b)
+            for a, b in sorted(spans) if a >= 0 and b <= len(words)]
+
+
+def hashed_runs(docs: DataFrame) -> DataFrame:
+    """One row per run: run (its hash), doc_id, start and end (sentence numbers)."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch[at:at + 200]
-                mark, content, text, start, end = stretches(part["text"])
-                yield pd.DataFrame({"hash": mark, "content": content, "doc_id": part["doc_id"].to_numpy(np.int64)[text],
-                                    "start": start, "end": end})
-
-    return docs.mapInPandas(find, "hash long, content long, doc_id long, start int, end int")
-
-
-def hashed_passages(docs: DataFrame) -> DataFrame:
-    """One row per passage in the stretches that ``docs`` lists as open: hash, doc_id and start."""
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch[batch["text"].notna()].itertuples():
-                passages = piece_hashes(hashed_words([row.text])[0], MIN_WORDS).view(np.int64)
-                start = np.concatenate([np.arange(s["start"], s["end"] - MIN_WORDS + 1) for s in row.open])
-                start = start[start < len(passages)]  # rows that share a doc_id can differ in length
-                yield pd.DataFrame({"hash": passages[start], "doc_id": int(row.doc_id), "start": start})
-
-    return docs.mapInPandas(find, "hash long, doc_id long, start int")
-
+            for at in range(0, len(batch), 1000):
+                part = batch[at:at + 1000]
+                found = [np.array(runs(t), np.int64).reshape(-1, 3) for t in part["text"]]
+                rows = np.concatenate(found)
+                yield pd.DataFrame({"run": rows[:, 0], "doc_id": np.repeat(part["doc_id"].to_numpy(np.int64), [len(f) for f in found]),
+                                    "start": rows[:, 1], "end": rows[:, 2]})
 
-def with_first(found: DataFrame, *more) -> DataFrame:
-    """Rows of ``found`` whose hash several rows have, with the first place that has it."""
-    repeated = (found.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"), *more)
-                .filter("n > 1").withColumn("key", F.bitwise_not("hash")).drop("hash", "n"))
-    # The join has a key of its own: sharing the aggregate's shuffle, it could not split a hash that very many texts have.
-    return found.withColumn("key", F.bitwise_not("hash")).join(repeated, "key")
+    return docs.mapInPandas(find, "run long, doc_id long, start int, end int")
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -118,42 +79,38 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     that share a doc_id count as one document.
     """
     docs = docs.select("doc_id", "text")
-    later = F.struct("doc_id", "start") != F.col("first")
-    found = hashed_stretches(docs.filter(F.col("doc_id").isNotNull() & (F.length("text") > 0)))
-    differ = F.min("content") != F.max("content")
-    span = F.struct("start", "end")
-    spans = (with_first(found, differ.alias("differ")).filter(F.col("differ") | later).groupBy("doc_id")
-             .agg(F.collect_set(F.when(~F.col("differ"), span)).alias("spans"),
-                  F.collect_set(F.when(F.col("differ"), span)).alias("open")))
-    # Both joins below take the texts as they are, so that they are shuffled once.
-    marked = docs.join(spans, "doc_id", "left")
-    single = hashed_passages(marked.select("doc_id", F.when(F.size("open") > 0, F.col("text")).alias("text"), "open"))
-    starts = with_first(single).filter(later).groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    found = hashed_runs(docs.filter(F.col("doc_id").isNotNull() & (F.length("text") > 0)))
+    first = F.struct("doc_id", "start")
+    repeated = (found.groupBy("run").agg(F.min(first).alias("first"), F.max(first).alias("last"))
+                .filter(F.col("first") != F.col("last")).select(F.bitwise_not("run").alias("key"), "first"))
+    # The join has a key of its own: sharing the aggregate's shuffle, it could not split a run that very many texts have.
+    extra = (found.withColumn("key", F.bitwise_not("run")).join(repeated, "key").filter(first != F.col("first"))
+             .groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
     @F.pandas_udf("struct<text:string,removed:array<struct<start:int,end:int>>>")
-    def cut(texts: pd.Series, spans: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        listed = lambda values: [] if values is None else values
-        rows = [cut_words(t, [*((s["start"], s["end"]) for s in listed(whole)), *((a, a + MIN_WORDS) for a in listed(single))])
-                for t, whole, single in zip(texts, spans, starts)]
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        rows = [cut_sentences(t, s) for t, s in zip(texts, spans)]
         return pd.DataFrame(rows, columns=["text", "removed"])
 
     whole = F.struct("text", F.array().cast("array<struct<start:int,end:int>>").alias("removed"))
-    joined = marked.join(starts, "doc_id", "left").withColumn(
-        "cut", F.when((F.size("spans") > 0) | F.col("starts").isNotNull(), cut("text", "spans", "starts")).otherwise(whole))
+    joined = docs.join(extra, "doc_id", "left").withColumn(
+        "cut", F.when(F.col("spans").isNull(), whole).otherwise(cut("text", "spans")))
     return joined.select("doc_id", "cut.text", "cut.removed")
 
 
-def cut_words(text: str | None, spans: list[tuple[int, int]]) -> tuple[str | None, list[dict]]:
-    """The text without the words in ``spans`` and the white space behind them, and the characters cut out."""
-    if text is None or not spans:
+def cut_sentences(text: str | None, spans) -> tuple[str | None, list[dict]]:
+    """The text without the sentences in ``spans``, and the characters cut out."""
+    if text is None or spans is None:
         return text, []
-    begins = [m.start() for m in WORD.finditer(text)]
-    gone = np.zeros(len(begins) + 2, bool)
-    for start, end in spans:
-        gone[start + 1:end + 1] = True
-    gone[-1] = False
-    edges = np.flatnonzero(gone[1:] != gone[:-1]).tolist()
-    begins = [0, *begins[1:], len(text)]
-    removed = [{"start": begins[a], "end": begins[b]} for a, b in zip(edges[::2], edges[1::2])]
-    kept = zip([0, *[r["end"] for r in removed]], [*[r["start"] for r in removed], len(text)])
-    return "".join(text[a:b] for a, b in kept), removed
+    parts = sentences(text)
+    gone = np.zeros(len(parts), bool)
+    for span in spans:
+        gone[span["start"]:span["end"]] = True
+    at, removed = 0, []
+    for part, out in zip(parts, gone):
+        if out and removed and removed[-1]["end"] == at:
+            removed[-1]["end"] = at + len(part)
+        elif out:
+            removed.append({"start": at, "end": at + len(part)})
+        at += len(part)
+    return "".join(p for p, out in zip(parts, gone) if not out), removed

@@ -223,43 +223,48 @@ def test_repeated_passages_stay_once(make_docs, odd_docs, words):
     assert passages.drop_repeated_passages(odd_docs).count() == odd_docs.count()
 
 
-def test_passages_go_to_their_last_word(make_docs, words):
-    # The last three sentences together are shorter than a passage.
-    passage = ". ".join(words(800 + i, 8) for i in range(6)) + ". So it was."
-    docs = make_docs([(1, passage, "s"), (2, f"Once more. {passage} Another end.", "s"), (3, passage, "s")])
+def test_passages_go_to_their_last_sentence(make_docs, words):
+    # The last three sentences together are shorter than the least passage.
+    passage = ". ".join(words(800 + i, 8) for i in range(6)) + ". So it was. "
+    docs = make_docs([(1, passage, "s"), (2, f"Once more. {passage}Another end.", "s"), (3, passage, "s")])
     rows = {r.doc_id: r.text for r in passages.drop_repeated_passages(docs).collect()}
     assert rows == {1: passage, 2: "Once more. Another end.", 3: ""}
 
 
-def test_passages_without_a_whole_sentence_go(make_docs, words):
-    passage = words(850, 60)
+def test_most_of_a_passage_within_one_long_sentence_goes(make_docs, words):
+    passage = words(850, 120)
     docs = make_docs([(1, f"He said {passage} and left.", "s"), (2, f"Then {passage} came up. Twice.", "s")])
     rows = {r.doc_id: r.text for r in passages.drop_repeated_passages(docs).collect()}
-    assert rows == {1: f"He said {passage} and left.", 2: "Then came up. Twice."}
+    assert rows[1] == f"He said {passage} and left."
+    assert rows[2].startswith("Then ") and rows[2].endswith(" came up. Twice.") and len(rows[2].split()) < 50
 
 
-def test_repeats_equal_comparing_all_passages(make_docs, words):
+def test_sentences_join_up_again(words):
+    for text in ("", "a", "A b. C d!\n\nE", "...", "x.\n", "\n\n", " \t ", words(5, 500), "漢字。 漢字！漢"):
+        assert "".join(passages.sentences(text)) == text
+
+
+def test_repeats_equal_comparing_all_runs_of_sentences(make_docs, words):
     pick = random.Random(6)
-    pool = [words(600 + i, 60).split() for i in range(6)]
+    pool = [f"{words(600 + i, pick.randint(1, 25))}. " for i in range(50)]
     texts = {}
     for i in range(40):
-        parts = [words(7000 + 10 * i, pick.randint(0, 30)).split()]
+        parts = []
         for k in range(3):
-            source, at = pick.choice(pool), pick.randint(0, 30)
-            parts += [source[at:at + pick.randint(10, 60)], words(7001 + 10 * i + k, pick.randint(0, 9)).split()]
-        texts[i] = [w for p in parts for w in p]
-    seen, expected = set(), {}
-    for i, w in texts.items():
+            at = pick.randint(0, 45)
+            parts += [*pool[at:at + pick.randint(1, 9)], f"{words(7000 + 10 * i + k, pick.randint(1, 9))}. "]
+        texts[i] = parts
+    length = lambda run: sum(len(s.split()) for s in run)
+    seen, expected = {}, {}
+    for i, parts in texts.items():
+        every = [(a, b) for a in range(len(parts)) for b in range(a + 1, len(parts) + 1) if length(parts[a:b]) >= passages.MIN_WORDS]
         gone = set()
-        for at in range(len(w) - passages.MIN_WORDS + 1):
-            passage = tuple(w[at:at + passages.MIN_WORDS])
-            if passage in seen:
-                gone |= set(range(at, at + passages.MIN_WORDS))
-            seen.add(passage)
-        expected[i] = [x for k, x in enumerate(w) if k not in gone]
-    docs = make_docs([(i, " ".join(w), "s") for i, w in texts.items()])
-    got = {r.doc_id: r.text.split() for r in passages.drop_repeated_passages(docs).collect()}
-    assert got == expected and sum(map(len, got.values())) < sum(map(len, texts.values()))
+        for a, b in every:
+            if seen.setdefault(tuple(parts[a:b]), (i, a)) != (i, a):
+                gone |= set(range(a, b))
+        expected[i] = "".join(s for k, s in enumerate(parts) if k not in gone)
+    got = {r.doc_id: r.text for r in passages.drop_repeated_passages(make_docs([(i, "".join(p), "s") for i, p in texts.items()])).collect()}
+    assert got == expected and sum(map(len, got.values())) < 0.8 * sum(len("".join(p)) for p in texts.values())
 
 
 def labelled(words, mark):
