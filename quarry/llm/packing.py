@@ -5,13 +5,17 @@ as each document attends to itself only). Pieces go in by falling length. Each t
 open sequences with room under every capacity, the one that fits best by the weighted norm of what
 stays free, or by the weighted dot product of the piece's needs and the room.
 
-Every task packs the documents it tokenises, in groups of ``GROUP`` pieces, so at most one sequence
-per group is left part-filled for want of pieces, and memory does not grow with the input.
+Every task packs the documents it tokenises, in groups of ``GROUP`` pieces, so memory does not grow with
+the input. What ends up in part-filled sequences, mostly the last one of each group, is packed once more,
+together with that of other tasks. So the number of sequences hardly depends on how the input is dealt out.
 """
 
 from __future__ import annotations
 
 import os
+import sys
+import unicodedata
+import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,6 +29,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 #: Pieces packed together, and ids kept meanwhile.
 GROUP = 50_000
 GROUP_TOKENS = 8_000_000
@@ -32,6 +38,8 @@ GROUP_TOKENS = 8_000_000
 CHARS, WORDS, ROWS = 2_000_000, 20_000, 2_000
 #: Words whose token ids a Python worker remembers.
 REMEMBERED = 500_000
+#: Part of a sequence that must stay free for its pieces to be packed once more.
+LOOSE = 1 / 64
 
 
 @dataclass(frozen=True)
@@ -47,8 +55,9 @@ class WordTokenizer:
     """Token ids of texts by a tokenizer of lower-case words that marks the last piece of every word.
 
     Such a tokenizer never joins text across white space, nor a letter with a full stop or comma
-    that ends a word. Texts are cut there and each distinct word is tokenised once; later ones are
-    looked up, as most words of a corpus repeat.
+    that ends a word - unless it first turns the letter into a letter and a mark, as it does with U+0130.
+    Texts are cut there and each distinct word is tokenised once; later ones are looked up, as most words
+    of a corpus repeat.
     """
 
     def __init__(self, path: str, word_end: str = "</w>"):
@@ -59,6 +68,7 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for piece, i in vocabulary.items() if piece.endswith(word_end)]] = True
+        self.last_sign = rf"([^\PL{marked_letters(self.tokenizer)}])([.,])(\s|$)"
         self.forget()
 
     def forget(self) -> None:
@@ -74,7 +84,7 @@ class WordTokenizer:
 
     def _encode(self, texts: pd.Series) -> list[np.ndarray]:
         plain = pc.replace_substring_regex(pc.ascii_lower(pa.array(texts, pa.large_string())),
-                                           r"(\pL)([.,])(\s|$)", r"\1 \2\3")
+                                           self.last_sign, r"\1 \2\3")
         words = pc.ascii_split_whitespace(plain)
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
@@ -113,6 +123,14 @@ class WordTokenizer:
         self.ids, self.lengths = np.r_[self.ids, ids], np.r_[self.lengths, lengths]
 
 
+def marked_letters(tokenizer) -> str:
+    """Letters that the tokenizer's normaliser gives another end than a letter."""
+    if tokenizer.normalizer is None:
+        return ""
+    letters = [c for c in map(chr, range(128, sys.maxunicode + 1)) if unicodedata.category(c)[0] == "L"]
+    return "".join(c for c in letters if not tokenizer.normalizer.normalize_str(c)[-1:].isalpha())
+
+
 @lru_cache(1)
 def word_tokenizer(path: str) -> WordTokenizer:
     """One tokenizer per Python worker, so its words serve the worker's next tasks too."""
@@ -179,7 +197,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: Capacity = Capacit
             out = pd.DataFrame(pieces, columns=[c for c in columns if c not in ("sequence_id", "offset")])
             out["doc_id"] = out["doc_id"].astype("Int64")
             sequence, out["offset"] = best_fit(out["length"].to_numpy(np.int64), capacity, rule)
-            out["sequence_id"] = sequence + first
+            room = capacity.tokens - np.bincount(sequence, out["length"])[sequence]
+            out["sequence_id"] = pd.Series(sequence + first).where(room < LOOSE * capacity.tokens).astype("Int64")
             first, pieces, tokens = first + len(out), [], 0
             yield from (out[columns][at:at + ROWS] for at in range(0, len(out), ROWS))
 
@@ -196,4 +215,22 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: Capacity = Capacit
         if pieces:
             yield from packed()
 
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInPandas(pack, schema)
+    path = f"{checkpoint_root(docs.sparkSession)}/packed-{uuid.uuid4().hex}"
+    docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInPandas(pack, schema).write.parquet(path)
+    return pack_loose(docs.sparkSession.read.parquet(path), capacity, rule)
+
+
+def pack_loose(pieces: DataFrame, capacity: Capacity, rule: str) -> DataFrame:
+    """``pieces`` with those that have no sequence yet packed together, in as many groups as memory asks for."""
+    loose = pieces.filter("sequence_id IS NULL")
+    count, tokens = loose.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    groups, columns = 1 + max(count // GROUP, tokens // GROUP_TOKENS), pieces.columns
+
+    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        sequence, rows["offset"] = best_fit(rows["length"].to_numpy(np.int64), capacity, rule)
+        rows["sequence_id"] = sequence + (1 << 62) + (key[0] << 32)
+        return rows[columns]
+
+    dealt = loose.withColumn("group", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
+    packed = dealt.groupBy("group").applyInPandas(pack, pieces.schema)
+    return pieces.filter("sequence_id IS NOT NULL").unionByName(packed)

@@ -180,6 +180,22 @@ def test_packing_is_gapless_and_keeps_every_token(odd_docs):
     assert max(filled.values()) <= 2048
 
 
+def test_ids_after_every_letter():
+    """Letters that the tokenizer turns into a letter and a mark keep a full stop behind them."""
+    words = packing.WordTokenizer(tokenizer_file())
+    texts = [f"ab{chr(c)}{chr(c)}. {chr(c)}, x" for c in range(128, 0x3100) if chr(c).isalpha()] + ["VEKİLİ. İ, a."]
+    for text, ids in zip(texts, words.encode(pd.Series(texts))):
+        assert ids.tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_sequences_hardly_depend_on_partitions(make_docs, words):
+    docs = make_docs([(i, words(i, 1 + i * 7 % 900), "s") for i in range(600)])
+    for parts in (1, 12, 40):
+        rows = packing.pack_documents(docs.repartition(parts), tokenizer_file(), keep_ids=False)
+        found = rows.groupBy("sequence_id").agg(F.sum("length").alias("n")).agg(F.count("*"), F.sum("n")).first()
+        assert found[0] <= 1.01 * -(-found[1] // 2048) + 1
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit_keeps_every_capacity(rule):
     lengths = np.random.default_rng(4).integers(1, 100, 500)
