@@ -52,9 +52,8 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
-def train(sample: pd.DataFrame, filters: int = 8, epochs: int = 12, seed: int = 5,
-          longest: int = 6_000) -> QualityModel:
-    """Train on a bounded sample of (text, label), each text by its first ``longest`` bytes.
+def train(sample: pd.DataFrame, filters: int = 8, epochs: int = 12, seed: int = 5) -> QualityModel:
+    """Train on a bounded sample of (text, label), on every text as a whole.
 
     Plain Adam on the logistic loss, both labels weighing the same; the gradient reaches a filter
     at its position of highest response. Without both labels the model returns their share.
@@ -66,7 +65,7 @@ def train(sample: pd.DataFrame, filters: int = 8, epochs: int = 12, seed: int =
     if len(set(y)) < 2:
         sure = 30.0 if len(y) and y[0] else -30.0 if len(y) else 0.0
         return QualityModel(model.filters, np.zeros(filters, np.float32), sure)
-    data = [text_bytes(t)[:longest] for t in sample["text"]]
+    data = [text_bytes(t) for t in sample["text"]]
     # A good text's beginning is good too: short ones keep the network from missing length.
     short = random.choice(np.flatnonzero(y), min(int(y.sum()), len(y) // 4), replace=False)
     data += [text_bytes(sample["text"].iloc[i][:random.integers(3, 200)]) for i in short]

@@ -4,8 +4,8 @@ Known shapes are assignments to password-like names, cloud access keys and long
 strings. On top of them, runs of one character class (hexadecimal, base64) are searched with a
 sliding window: where the Shannon entropy of the window reaches the class's threshold, its
 characters are part of a span. The entropy follows from the window's character counts, which a
-step changes in two places only. Strings on the allow-list (UUIDs, web addresses, lower-case
-identifiers by default) are never reported by the entropy search; known shapes always are.
+step changes in two places only. Words and names of letters alone, and strings on the allow-list (UUIDs,
+web addresses, lower-case identifiers by default), are never reported by the entropy search; known shapes always are.
 
 A NULL or empty text has no spans. Offsets count code points, ends are exclusive.
 """
@@ -80,6 +80,11 @@ def random_spans(run: str, window: int, bits: float) -> Iterator[tuple[int, int]
         yield start, end
 
 
+def one_case(run: str) -> bool:
+    """Whether ``run`` is letters whose case changes as seldom as in words and names."""
+    return run.isalpha() and 4 * sum(a.isupper() != b.isupper() for a, b in zip(run, run[1:])) < len(run)
+
+
 class Scanner:
     """All patterns, compiled once per task."""
 
@@ -97,7 +102,7 @@ class Scanner:
         for kind, pattern in self.runs:
             for m in pattern.finditer(text):
                 run = m.group()
-                if run.isalpha() or run.isdigit() or self.allowed and self.allowed.fullmatch(run):
+                if one_case(run) or run.isdigit() or self.allowed and self.allowed.fullmatch(run):
                     continue
                 for start, end in random_spans(run, kind.window, kind.bits):
                     yield m.start() + start, 3, m.start() + end
@@ -105,11 +110,15 @@ class Scanner:
     def __call__(self, text: str | None) -> list[dict]:
         if not text:
             return []
-        known = self.known(text)
+        known = sorted(self.known(text))
         added: list[tuple[int, int, int]] = []
+        reach, seen = 0, 0  # where the spans that start no later end at most
         for start, kind, end in sorted(self.random(text)):
-            if not any(s <= start and end <= e for s, _, e in [*known, *added]):
+            while seen < len(known) and known[seen][0] <= start:
+                reach, seen = max(reach, known[seen][2]), seen + 1
+            if end > reach:
                 added.append((start, kind, end))
+                reach = end
         return [{"kind": KINDS[k], "start": s, "end": e} for s, k, e in sorted(known + added)]
 
 

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from quarry.llm import lm_score, mixing, packing, passages, quality, secret_scan, simhash, toxicity
 from quarry.llm.components import connected_components
 from quarry.llm.queries import tokenizer_file
+from quarry.llm.samples import labelled_texts
 
 # All credentials here are made up for the tests.
 KEY = "AKIA" + "Q7" * 8
@@ -51,6 +53,30 @@ def test_random_parts_do_not_pass_as_identifiers():
         assert scan(f"see {name} there") == []
 
 
+def test_many_keys_and_keys_of_letters():
+    # The keys are made up for the test.
+    pick = random.Random(9)
+    scan = secret_scan.Scanner()
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    keys = ["".join(pick.choices(letters, k=32)) for _ in range(30_000)]
+    started = time.monotonic()
+    found = scan(" ".join(keys))
+    assert time.monotonic() - started < 30 and len(found) > 29_000
+    for name in ("InternalServerErrorExceptionHandler", "DONAUDAMPFSCHIFFFAHRTSGESELLSCHAFT", "getUserNameFromDatabaseConnection"):
+        assert scan(f"see {name} there") == []
+
+
+def test_samples_never_lose_a_label_silently(spark, make_docs, words):
+    docs = make_docs([(i, words(i, 5 if i % 3 else 400), "s") for i in range(60)])
+    labels = spark.createDataFrame([(i, int(i % 2)) for i in range(60)], "doc_id long, toxic int")
+    found = labelled_texts(docs, labels, "toxic", F.lit(True), 15, 200)
+    assert found["label"].tolist().count(0) == found["label"].tolist().count(1) == 15
+    only_long = labels.filter("toxic = 0 OR doc_id % 3 = 0")
+    with pytest.raises(ValueError, match="toxic"):
+        labelled_texts(docs, only_long, "toxic", F.lit(True), 15, 200)
+    assert labelled_texts(docs, labels.filter("toxic = 0"), "toxic", F.lit(True), 15, 200)["label"].nunique() == 1
+
+
 def test_window_entropy_equals_the_definition():
     pick = random.Random(3)
     for _ in range(50):
