@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from quarry.session import checkpoint_root
 #: Latin letters up to U+00FF, A-Z in lower case; everything else ends a word.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 0xC0 else 32 for b in range(256))
 #: Different words a task counts before it passes them on.
-HELD = 200_000
+HELD = 100_000
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -32,14 +32,14 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     Only A-Z are lower-cased. NULL and empty texts have no words; repeated rows count each.
     """
-    def rows(counts: Counter) -> pd.DataFrame:
-        return pd.DataFrame({"word": [w.decode("latin-1") for w in counts], "n": list(counts.values())})
+    def rows(counts: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"word": [w.decode("latin-1") for w in counts], "n": list(counts.values())})
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
-            for text in batch["text"]:
-                counts.update(text.encode("latin-1", "replace").translate(LETTERS).split())
+            for text in batch.column("text"):  # one text at a time is held as such
+                counts.update(text.as_py().encode("latin-1", "replace").translate(LETTERS).split())
                 if len(counts) > HELD:
                     yield rows(counts)
                     counts.clear()
@@ -47,7 +47,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             yield rows(counts)
 
     texts = docs.select("text").filter(F.length("text") > 0)
-    return texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _cuts(length: Column) -> list[Column]:
