@@ -628,3 +628,37 @@ WHERE k = 1 AND _rejection_reason IS NOT NULL""")
 LINES_WITH_CONTEXT_SQL = _report("order_items", """SELECT i.id, i.order_id, i.product_id, i.reordered, i.order_timestamp, i.date,
   o.total_amount, p.product_name, p.department
 FROM order_items_final i JOIN orders_final o USING (order_id) JOIN products_final p USING (product_id)""")
+
+FALSE_FIRST_PURCHASES_SQL = _report("order_items", """SELECT i.id, i.order_id, o.user_id, i.product_id, o.date AS order_date,
+  (SELECT min(o2.date) FROM order_items_final i2 JOIN orders_final o2 USING (order_id)
+   WHERE o2.user_id = o.user_id AND i2.product_id = i.product_id) AS first_bought
+FROM order_items_final i JOIN orders_final o USING (order_id)
+WHERE i.reordered = 0 AND EXISTS (SELECT 1 FROM order_items_final i3 JOIN orders_final o3 USING (order_id)
+  WHERE o3.user_id = o.user_id AND i3.product_id = i.product_id AND o3.date < o.date)""")
+
+
+def _copies(ds: str) -> str:
+    d = DATASETS[ds]
+    cells = ", ".join(f"{CASTS[t](c)} AS {c}" for c, t in d["columns"])
+    return f"""SELECT u.file_id, u.dataset, count(k.n) AS key_count, count(*) FILTER (WHERE n > 1 AND v = 1) AS repeated_keys,
+  count(*) FILTER (WHERE v > 1) AS conflicting_keys
+FROM uploads u LEFT JOIN (SELECT file_id, count(*) AS n, count(DISTINCT ({', '.join(names(ds))})) AS v
+  FROM (SELECT file_id, {cells} FROM {d['raw']}) WHERE {d['key']} IS NOT NULL GROUP BY file_id, {d['key']}) k USING (file_id)
+WHERE u.dataset = '{ds}' GROUP BY u.file_id, u.dataset"""
+
+
+CONFLICTING_COPY_RATE_SQL = with_ctes([], """SELECT *, CASE WHEN key_count > 0 THEN repeated_keys / key_count END AS repeated_share,
+  CASE WHEN key_count > 0 THEN conflicting_keys / key_count END AS conflicting_share FROM (
+""" + "\nUNION ALL\n".join(_copies(ds) for ds in DATASETS) + ")")
+
+ERASE_CUSTOMER_SQL = with_ctes([*_ALL_TAGGED, """erased AS (
+  SELECT order_id FROM orders_final WHERE user_id = 777
+  UNION SELECT order_id FROM orders_tagged WHERE _rejection_reason IS NOT NULL AND user_id = 777
+    AND order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM orders_final))""", """places AS (
+  SELECT 'orders' AS place, date, order_id, user_id FROM orders_final
+  UNION ALL SELECT 'order_items', date, order_id, user_id FROM order_items_final
+  UNION ALL SELECT 'orders_rejects', date, order_id, user_id FROM orders_tagged WHERE _rejection_reason IS NOT NULL
+  UNION ALL SELECT 'order_items_rejects', date, order_id, user_id FROM order_items_tagged WHERE _rejection_reason IS NOT NULL)"""],
+    """SELECT place, date, count(*) FILTER (WHERE theirs) AS rows_erased, count(*) FILTER (WHERE NOT theirs) AS rows_left
+FROM (SELECT *, coalesce(user_id = 777, false) OR coalesce(order_id IN (SELECT order_id FROM erased), false) AS theirs FROM places)
+GROUP BY place, date HAVING count(*) FILTER (WHERE theirs) > 0""")

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.jobs.common import RUN_DATE, reject_schema, warehouse, zone
-from quarry.operators.dedupe import latest_per_key
 from quarry.operators.merge import change_kinds
 from quarry.operators.quality import REASON
-from quarry.plans import corrections, load
+from quarry.plans import corrections, erasure, load
 from quarry.plans.replay import replay_warehouse
 from quarry.plans.retail import ORDER_ITEMS, ORDERS, PRODUCTS, SPECS
 from quarry.plans.runs import fresh_warehouse, pending_uploads, run_loads
@@ -73,11 +72,10 @@ def load_multi_file(spark: SparkSession, source_dir: str) -> DataFrame:
     z = zone(spark, source_dir)
     tagged = load.tagged_rows(z.table("raw_orders"), z.uploads(SPECS), ORDERS, RUN_DATE) \
         .where(F.col("order_id").isNotNull())
-    seen = tagged.groupBy("order_id").agg(F.count(F.lit(1)).alias("uploads_seen"))
-    supplier = latest_per_key(tagged.where(F.col(REASON).isNull()), "order_id", load.RECENCY) \
-        .select("order_id", "file_id")
-    return supplier.join(seen, "order_id", "inner").select(
-        "order_id", F.col("file_id").cast("bigint"), F.col("uploads_seen").cast("bigint"))
+    latest_valid = F.max(F.when(F.col(REASON).isNull(), F.struct(*load.RECENCY)))
+    return (tagged.groupBy("order_id").agg(latest_valid.alias("supplier"), F.count(F.lit(1)).alias("uploads_seen"))
+            .where(F.col("supplier").isNotNull())
+            .select("order_id", F.col("supplier.file_id").cast("bigint").alias("file_id"), "uploads_seen"))
 
 
 def write_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -122,7 +120,9 @@ def write_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     tagged = load.tagged_rows(z.table("raw_order_items"), z.uploads(SPECS), ORDER_ITEMS, RUN_DATE, parents)
     wh = fresh_warehouse(spark, "rejects")
     folder = wh.rejects_path("order_items", RUN_DATE, "b0")
-    reject_files.write_rejects(load.reject_rows(tagged, ORDER_ITEMS), folder)
+    staged = wh.staging("rejects")  # the writer first asks whether there are any
+    load.reject_rows(tagged, ORDER_ITEMS).write.parquet(staged)
+    reject_files.write_rejects(spark.read.parquet(staged), folder)
     return reject_files.read_rejects(spark, wh.rejects_path("order_items", RUN_DATE), reject_schema(ORDER_ITEMS))
 
 
@@ -203,3 +203,13 @@ def retract_truncated_uploads(spark: SparkSession, source_dir: str) -> DataFrame
     run_loads(spark, z, wh, RUN_DATE)
     truncated = up.size_mismatches(z.uploads(SPECS, ("declared_size_bytes",)))
     return corrections.retract_uploads(spark, z, wh, truncated, RUN_DATE, "truncated")
+
+
+EXAMPLE_CUSTOMER = 777
+
+
+def erase_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all uploads, then erase one customer; show what each table and its rejects lost per date."""
+    wh = fresh_warehouse(spark, "erase")
+    run_loads(spark, zone(spark, source_dir), wh, RUN_DATE)
+    return erasure.erase_customer(spark, wh, EXAMPLE_CUSTOMER)

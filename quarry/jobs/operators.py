@@ -15,6 +15,7 @@ from quarry.operators import quality
 from quarry.operators.quality import REASON, first_failure, rule_checks
 from quarry.plans import load
 from quarry.plans.retail import NULL_REQUIRED, ORDER_ITEMS, ORDERS, PRODUCTS, SPECS
+from quarry.plans.runs import fresh_warehouse
 
 
 def _cast_raw(spark: SparkSession, source_dir: str, spec) -> DataFrame:
@@ -104,8 +105,13 @@ def fk_chain(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = _lines_passing_rules(spark, source_dir)
     wh = warehouse(spark, source_dir)
     parents = {"orders": wh.table(ORDERS), "products": wh.table(PRODUCTS)}
+    bounds = {name: wh.row_bound(name) for name in parents}
+    if load.has_large_parent(lines, bounds):
+        staged = fresh_warehouse(spark, "lines").staging("lines")
+        lines.write.parquet(staged)
+        lines = spark.read.parquet(staged)
     spec_fk_only = dataclasses.replace(ORDER_ITEMS, rules=())
-    tagged = load.tag(lines, spec_fk_only, RUN_DATE, parents, {name: wh.row_bound(name) for name in parents})
+    tagged = load.tag(lines, spec_fk_only, RUN_DATE, parents, bounds)
     return tagged.select("file_id", "sheet_row", "id", REASON)
 
 

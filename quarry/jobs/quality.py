@@ -7,6 +7,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.casts import cast_text
 from quarry.jobs.common import RUN_DATE, table, warehouse, zone
 from quarry.operators.joins import checked_broadcast
 from quarry.operators.quality import REASON
@@ -93,3 +94,27 @@ def duplicate_copy_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     pct = F.round(repeats.cast("decimal(20,0)") * 100 / F.col("rows_read").cast("decimal(20,0)"), 2)
     return out.select("file_id", "dataset", F.col("rows_read").cast("bigint"),
                       repeats.cast("bigint").alias("exact_repeats"), pct.cast("double").alias("repeat_pct"))
+
+
+def conflicting_copy_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per upload: keys with several rows that agree, keys with rows that disagree, and both shares.
+
+    Agreeing copies come from an exporter that sends rows twice, disagreeing ones from corrections within an
+    upload.  Rows agree when the least and the greatest of them are equal in all declared columns after casting.
+    """
+    z = zone(spark, source_dir)
+    parts = None
+    for name, spec in SPECS.items():
+        typed = z.table(RAW_TABLES[name]).select("file_id", *[cast_text(c, t).alias(c) for c, t in spec.columns])
+        values = F.struct(*spec.non_key_columns)
+        keys = typed.where(F.col(spec.key).isNotNull()).groupBy("file_id", spec.key).agg(
+            F.count(F.lit(1)).alias("copies"), (~F.min(values).eqNullSafe(F.max(values))).alias("conflict"))
+        part = keys.groupBy("file_id").agg(
+            F.count(F.lit(1)).alias("key_count"), F.count_if((F.col("copies") > 1) & ~F.col("conflict")).alias("repeated_keys"),
+            F.count_if("conflict").alias("conflicting_keys")).withColumn("dataset", F.lit(name))
+        parts = part if parts is None else parts.unionByName(part)
+    counts = ["key_count", "repeated_keys", "conflicting_keys"]
+    found = z.uploads(SPECS).select("file_id", "dataset").join(parts, ["file_id", "dataset"], "left").fillna(0, counts)
+    share = lambda c: F.when(F.col("key_count") > 0, F.col(c) / F.col("key_count"))
+    return found.select(F.col("file_id").cast("bigint"), "dataset", *counts, share("repeated_keys").alias("repeated_share"),
+                        share("conflicting_keys").alias("conflicting_share"))

@@ -118,11 +118,10 @@ def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return r.bought_together(table(spark, source_dir, "order_items"))
 
 
-def lines_off_order_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order lines filed under another date than their order.
+def by_order(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Lines and orders in as many buckets of ``order_id``, for joins on it that move no rows.
 
-    Lines and orders are kept in as many buckets of ``order_id``, for this and any other join on it.  A copy
-    belongs to one state of its table: the next load makes a new one.
+    A copy belongs to one state of its table: the next load makes a new one.
     """
     wh = warehouse(spark, source_dir)
     buckets = 8 + (wh.row_bound("order_items") or 0) // ROWS_PER_BUCKET
@@ -132,9 +131,21 @@ def lines_off_order_date(spark: SparkSession, source_dir: str) -> DataFrame:
         path = f"{wh.root}/by_order/{name}-{state}-{buckets}"
         copies[name] = bucketed_table(spark, f"{name}_by_order_{zlib.crc32(path.encode())}", path,
                                       wh.table(SPECS[name]), "order_id", buckets)
+    return copies
+
+
+def lines_off_order_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines filed under another date than their order."""
+    copies = by_order(spark, source_dir)
     return r.lines_off_order_date(copies["order_items"], copies["orders"])
 
 
+def false_first_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines flagged as first purchases of a product that the customer had bought before."""
+    copies = by_order(spark, source_dir)
+    return r.false_first_purchases(copies["order_items"], copies["orders"])
+
+
 def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of each catalogue product with its period of validity."""
     z = zone(spark, source_dir)

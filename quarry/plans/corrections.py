@@ -13,6 +13,7 @@ from quarry.operators.quality import REASON, tag_rows
 from quarry.plans import load
 from quarry.plans.retail import LOAD_ORDER, SPECS
 from quarry.session import path_exists
+from quarry.sinks.erasures import without_erased
 from quarry.sinks.quarantine import add_rejects, quarantined_rows, take_out
 from quarry.sinks.tables import newest_rows, upsert_table
 from quarry.sinks.warehouse import Warehouse
@@ -77,7 +78,7 @@ def retract_uploads(spark: SparkSession, zone: RawZone | FileZone, wh: Warehouse
         rows = load.dedupe(landed.join(checked_broadcast(old.select(spec.key)), spec.key, "left_semi").select(*landed.columns), spec)
         parents = load.parent_tables(wh, spec, SPECS) if spec.foreign_keys else None
         after = f"{root}/{name}/after"
-        load.tag(rows, spec, as_of, parents).write.mode("overwrite").parquet(after)
+        without_erased(wh, load.tag(rows, spec, as_of, parents)).write.mode("overwrite").parquet(after)
         tagged = spark.read.parquet(after)
         new = load.stored_rows(tagged, spec)
         upsert_table(spark, new, wh.table_path(name), spec.stored_schema, [spec.key], spec.partition_by,

@@ -25,6 +25,7 @@ from quarry.functions.casts import cast_columns
 from quarry.operators.dedupe import dedupe_by_key, latest_per_key
 from quarry.operators.joins import broadcast_row_limit
 from quarry.operators.quality import REASON, tag_rows
+from quarry.sinks.erasures import without_erased
 from quarry.sinks.rejects import write_rejects
 from quarry.sinks.tables import UpsertResult, upsert_table
 from quarry.sinks.warehouse import Warehouse
@@ -113,6 +114,14 @@ def tagged_rows(raw: DataFrame, uploads: DataFrame, spec: DatasetSpec, as_of: dt
     return tag(dedupe(conform(raw, uploads, spec, upload_count), spec), spec, as_of, parents, parent_rows)
 
 
+def has_large_parent(rows: DataFrame, parent_rows: dict[str, int | None]) -> bool:
+    """TRUE when some parent may be too large to broadcast.
+
+    The check against it then looks at the rows' own keys first, so stage the rows: else they are computed again.
+    """
+    return any(n is None or n > broadcast_row_limit(rows) for n in parent_rows.values())
+
+
 @dataclass(frozen=True)
 class BatchOutcome:
     dataset: str
@@ -152,17 +161,17 @@ def apply_uploads(spark: SparkSession, wh: Warehouse, spec: DatasetSpec, raw: Da
         df.write.parquet(staged[-1])
         return spark.read.parquet(staged[-1])
 
-    if bounds and any(n is None or n > broadcast_row_limit(raw) for n in bounds.values()):
-        # A check against a large parent first looks at the batch's own keys: cast and dedupe only once.
+    if bounds and has_large_parent(raw, bounds):
         survivors = stage(survivors, "survivors")
     tagged = stage(tag(survivors, spec, as_of, parents, bounds), "tagged")
 
-    result = upsert_table(spark, stored_rows(tagged, spec), wh.table_path(spec.name), spec.stored_schema,
+    kept = without_erased(wh, tagged)
+    result = upsert_table(spark, stored_rows(kept, spec), wh.table_path(spec.name), spec.stored_schema,
                           [spec.key], spec.partition_by, wh.staging(f"{spec.name}-merge"),
                           check_unique=False, journal=journal, recency=ORIGIN_NAMES)
     wh.record_metrics(upload_metrics(raw.select("file_id"), mine, tagged, spec), run_date, batch)
     rejected = wh.metrics().where(F.col("batch") == batch).agg(F.sum("rows_rejected")).first()[0]
-    written = bool(rejected) and write_rejects(reject_rows(tagged, spec), wh.rejects_path(spec.name, run_date, batch))
+    written = bool(rejected) and write_rejects(reject_rows(kept, spec), wh.rejects_path(spec.name, run_date, batch))
     wh.record_uploads(archive_plan(mine.select("file_id", "dataset", "path", "size_bytes", "modified_at"),
                                    run_date), run_date, batch)
     for path in staged:

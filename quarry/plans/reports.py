@@ -305,6 +305,20 @@ def lines_off_order_date(items: DataFrame, orders: DataFrame) -> DataFrame:
             .where(~F.col("line_date").eqNullSafe(F.col("order_date"))).select("id", "order_id", "line_date", "order_date"))
 
 
+def false_first_purchases(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines with ``reordered`` = 0 whose customer has a line of the same product on an earlier day.
+
+    Customer and day are those of the line's order.  The first day per customer and product is found by an
+    aggregation, so a reseller's thousands of lines of one product never meet in one window.
+    """
+    lines = items.select("id", "order_id", "product_id", "reordered").join(
+        orders.select("order_id", "user_id", F.col("date").alias("order_date")), "order_id")
+    first = lines.groupBy("user_id", "product_id").agg(F.min("order_date").alias("first_bought"))
+    return (lines.where(F.col("reordered") == 0).join(first, ["user_id", "product_id"])
+            .where(F.col("order_date") > F.col("first_bought"))
+            .select("id", "order_id", "user_id", "product_id", "order_date", "first_bought"))
+
+
 def lines_with_context(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Every stored line with its order's amount and its product's name and department."""
     lines = items.select("id", "order_id", "product_id", "reordered", "order_timestamp", "date")

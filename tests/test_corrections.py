@@ -7,7 +7,7 @@ import itertools
 from pyspark.sql import functions as F
 
 from quarry.jobs.common import RUN_DATE, stored_rejects
-from quarry.plans import corrections, load
+from quarry.plans import corrections, erasure, load
 from quarry.plans.replay import replay_warehouse
 from quarry.plans.retail import ORDER_ITEMS, ORDERS, SPECS
 from quarry.plans.runs import fresh_warehouse, run_loads
@@ -64,3 +64,24 @@ def test_retraction_equals_a_load_that_never_saw_the_uploads(spark, sf001):
         load.apply_uploads(spark, clean, spec, zone.table(f"raw_{name}"), uploads, RUN_DATE, SPECS)
         assert rows(wh.stored(spec)) == rows(clean.stored(spec))
         assert rows(stored_rejects(wh, name)) == rows(stored_rejects(clean, name))
+
+
+def test_an_erased_customer_stays_away_when_everything_is_loaded_again(spark, sf001):
+    zone, wh = RawZone(spark, sf001), fresh_warehouse(spark, "erase")
+    run_loads(spark, zone, wh, RUN_DATE)
+    busiest = wh.table(ORDERS).groupBy("user_id").count().orderBy(F.desc("count"), "user_id").first()["user_id"]
+    theirs = {r.order_id for r in erasure.customers_orders(wh, busiest).collect()}
+    report = rows(erasure.erase_customer(spark, wh, busiest))
+    assert report and theirs and rows(erasure.erase_customer(spark, wh, busiest)) == report
+
+    def places():
+        return [df for name in ("orders", "order_items") for df in (wh.table(SPECS[name]), stored_rejects(wh, name))]
+
+    def named():
+        return [r for df in places() for r in df.collect() if r.order_id in theirs or r.asDict().get("user_id") == busiest]
+
+    assert not named()
+    left = [rows(wh.table(SPECS[name])) for name in ("orders", "order_items")]
+    for name, spec in SPECS.items():
+        load.apply_uploads(spark, wh, spec, zone.table(f"raw_{name}"), zone.uploads(SPECS), RUN_DATE, SPECS)
+    assert not named() and [rows(wh.table(SPECS[name])) for name in ("orders", "order_items")] == left
