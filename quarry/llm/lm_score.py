@@ -57,7 +57,7 @@ def encode_block(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pa.array(texts, pa.large_string())))
     flat = words.flatten()
     lengths = np.diff(words.offsets.to_numpy())
-    blank = np.array([not t or t.isspace() for t in texts], bool)  # these give one empty word
+    blank = np.array([not t.strip(" \t\n\r\v\f") for t in texts], bool)  # these give one empty word
     keep = np.repeat(~blank, lengths)
     coded = flat.filter(pa.array(keep)).dictionary_encode()
     hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)

@@ -25,11 +25,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
+from quarry.operators.joins import checked_broadcast
 from quarry.session import checkpoint_root
 
 SEED = 42
 #: Shingles hashed before their bits are added up, so that a long text needs little memory.
 CHUNK = 65_536
+#: Fingerprints of one part of a shard; a tree holds two parts at most.
+SHARD_POINTS = 100_000
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -137,10 +140,17 @@ def block_keys(point: Column, radius: int) -> Column:
 def near_links(points: DataFrame, radius: int) -> DataFrame:
     """Links (a, b) that join the distinct fingerprints ``point`` into the groups of all links.
 
-    One link per fingerprint and shard at most: from it to the first of its group in the shard.
+    One link per fingerprint and shard at most: from it to the first of its group in the shard. A shard of
+    over ``SHARD_POINTS`` fingerprints is cut into parts, and every two parts meet in a tree of their own.
     """
-    shards = (points.select("point", F.explode(block_keys(F.col("point"), radius)).alias("key"))
-              .groupBy("key").agg(F.sort_array(F.collect_list("point")).alias("points"))
+    keyed = points.select("point", F.explode(block_keys(F.col("point"), radius)).alias("key"))
+    large = (keyed.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / SHARD_POINTS).alias("parts"))
+             .filter(F.col("parts") > 1).checkpoint())
+    parts = F.coalesce("parts", F.lit(1))
+    mine = F.pmod(F.xxhash64("point"), parts)
+    meets = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.struct(F.least(mine, other), F.greatest(mine, other)))
+    shards = (keyed.join(checked_broadcast(large), "key", "left").select("point", "key", F.explode(meets).alias("pair"))
+              .groupBy("key", "pair").agg(F.sort_array(F.collect_list("point")).alias("points"))
               .filter(F.size("points") > 1).select("points"))
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

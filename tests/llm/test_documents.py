@@ -144,6 +144,22 @@ def test_bk_tree_links_a_shard_like_all_pairs():
         assert all(group[i] == group[j] for i, j in zip(*np.nonzero(near)))
 
 
+def test_large_shards_are_cut_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "SHARD_POINTS", 20)
+    points = np.unique(np.random.default_rng(4).integers(0, 1 << 24, 300) & 0xFFF0FF)  # all agree on the upper blocks
+    rows = spark.createDataFrame([(int(p),) for p in points], "point long")
+
+    def groups(links):
+        first = {int(p): int(p) for p in points}
+        for a, b in links:
+            old, new = first[a], first[b]
+            first = {p: new if f == old else f for p, f in first.items()}
+        return Counter(frozenset(p for p in first if first[p] == f) for f in set(first.values()))
+
+    near = np.argwhere(np.bitwise_count(points[:, None] ^ points[None]) <= 3)
+    assert groups((r.a, r.b) for r in simhash.near_links(rows, 3).collect()) == groups((int(points[i]), int(points[j])) for i, j in near)
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(7, 7), (300, 299), (300, 299)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())

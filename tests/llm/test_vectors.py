@@ -39,7 +39,7 @@ def brute(vectors, score, k=5):
 
 def test_inner_products_equal_brute_force(vectors, monkeypatch):
     monkeypatch.setattr(vector_search, "VECTORS", 200)  # several blocks
-    monkeypatch.setattr(vector_search, "QUERIES", 5)
+    monkeypatch.setattr(vector_search, "QUERY_BYTES", 640)  # several groups of queries
     whole = {i: np.floor(256 * v) for i, v in usable(vectors).items()}
     got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in topk.top_products(vectors, F.col("vec_id") % 50 == 0).collect()}
     assert got == brute(whole, lambda a, b: a @ b)
