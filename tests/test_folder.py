@@ -140,3 +140,18 @@ def test_files_move_to_the_archive_even_after_a_stop(spark, monkeypatch):
     put(folder, "products/a.csv", head + b"3,2,Dairy,Butter\n", 4)  # the name is taken in today's archive
     run_loads(spark, zone, wh, RUN_DATE, ["products"], archive=base)
     assert wh.table(SPECS["products"]).count() == 2 and len([f for f in os.listdir(archive) if f.endswith("a.csv")]) == 2
+
+
+def test_files_of_one_name_load_together_and_are_archived_apart(spark):
+    folder, base = local_folder(spark), local_folder(spark)
+    for day, shop in enumerate(("north", "south"), start=1):
+        put(folder, f"products/{shop}/list.csv", f"product_id,product_name\n{day},{shop} tea\n".encode(), day)
+    zone, wh = FileZone(spark, folder), fresh_warehouse(spark, "names")
+    with pytest.raises(ValueError, match="share an archive path"):
+        run_loads(spark, zone, wh, RUN_DATE, ["products"], archive=base)
+    assert not wh.has_table("products")
+    assert run_loads(spark, zone, wh, RUN_DATE, ["products"])[0].uploads == 2
+    assert wh.table(SPECS["products"]).count() == 2
+    run_loads(spark, zone, wh, RUN_DATE, ["products"], archive=base)
+    archived = [f for f in os.listdir(f"{base}/archived/{RUN_DATE}") if not f.endswith(".crc")]
+    assert len(archived) == 2 and "list.csv" in archived and all(f.endswith("list.csv") for f in archived)
