@@ -46,6 +46,7 @@ def shops(spark):
 @pytest.mark.parametrize("job,expected", [
     (reports.daily_revenue, [(DAY, 2, 20.0, 10.0)]),
     (reports.approx_distinct_users_per_day, [(DAY, 2.0)]),
+    (reports.avg_basket_size, [(1.5,)]),
 ])
 def test_equal_names_in_two_folders_are_both_loaded(spark, shops, job, expected):
     assert sorted(tuple(r) for r in job(spark, shops).collect()) == expected
