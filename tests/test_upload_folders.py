@@ -47,6 +47,7 @@ def shops(spark):
     (reports.daily_revenue, [(DAY, 2, 20.0, 10.0)]),
     (reports.approx_distinct_users_per_day, [(DAY, 2.0)]),
     (reports.avg_basket_size, [(1.5,)]),
+    (reports.approx_frequent_products, [(7, 200 / 3), (8, 100 / 3)]),
 ])
 def test_equal_names_in_two_folders_are_both_loaded(spark, shops, job, expected):
     assert sorted(tuple(r) for r in job(spark, shops).collect()) == expected
