@@ -48,6 +48,7 @@ def shops(spark):
     (reports.approx_distinct_users_per_day, [(DAY, 2.0)]),
     (reports.avg_basket_size, [(1.5,)]),
     (reports.approx_frequent_products, [(7, 200 / 3), (8, 100 / 3)]),
+    (reports.approx_order_value_quantiles, [(DAY, 7.5, 12.5, 12.5)]),
 ])
 def test_equal_names_in_two_folders_are_both_loaded(spark, shops, job, expected):
     assert sorted(tuple(r) for r in job(spark, shops).collect()) == expected
