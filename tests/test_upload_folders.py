@@ -50,6 +50,7 @@ def shops(spark):
     (reports.approx_frequent_products, [(7, 200 / 3), (8, 100 / 3)]),
     (reports.approx_order_value_quantiles, [(DAY, 7.5, 12.5, 12.5)]),
     (reports.bought_together, [(7, 1, 8, 1, 1.0), (8, 1, 7, 1, 1.0)]),
+    (reports.basket_size_histogram, [(1, 1), (2, 1)]),
 ])
 def test_equal_names_in_two_folders_are_both_loaded(spark, shops, job, expected):
     assert sorted(tuple(r) for r in job(spark, shops).collect()) == expected
