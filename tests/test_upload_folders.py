@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from quarry.jobs import incremental, operators, reports
+from quarry.jobs import incremental, operators, quality, reports
 from quarry.session import checkpoint_root
 
 DAY = dt.date(2025, 4, 1)
@@ -53,6 +53,7 @@ def shops(spark):
     (reports.basket_size_histogram, [(1, 1), (2, 1)]),
     (incremental.compact_table, [(DAY, 3, 1)]),
     (operators.count_rejects, [("order_items", 1, True), ("orders", 1, True), ("products", 0, False)]),
+    (quality.department_id_conflicts, [(1, 2, ["Bakery", "Dairy"], 2)]),
 ])
 def test_equal_names_in_two_folders_are_both_loaded(spark, shops, job, expected):
     assert sorted(tuple(r) for r in job(spark, shops).collect()) == expected
