@@ -54,6 +54,7 @@ def shops(spark):
     (incremental.compact_table, [(DAY, 3, 1)]),
     (operators.count_rejects, [("order_items", 1, True), ("orders", 1, True), ("products", 0, False)]),
     (quality.department_id_conflicts, [(1, 2, ["Bakery", "Dairy"], 2)]),
+    (operators.distinct_keys, [(7,), (8,)]),
 ])
 def test_equal_names_in_two_folders_are_both_loaded(spark, shops, job, expected):
     assert sorted(tuple(r) for r in job(spark, shops).collect()) == expected
