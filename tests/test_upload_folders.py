@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from quarry.jobs import incremental, operators, quality, reports
+from quarry.jobs import checks, incremental, operators, quality, reports
 from quarry.session import checkpoint_root
 
 DAY = dt.date(2025, 4, 1)
@@ -55,6 +55,9 @@ def shops(spark):
     (operators.count_rejects, [("order_items", 1, True), ("orders", 1, True), ("products", 0, False)]),
     (quality.department_id_conflicts, [(1, 2, ["Bakery", "Dairy"], 2)]),
     (operators.distinct_keys, [(7,), (8,)]),
+    (checks.file_load_metrics, [
+        (1, "orders", 1, 0, 1, 0), (2, "orders", 2, 0, 1, 1), (3, "order_items", 2, 0, 2, 0),
+        (4, "order_items", 2, 0, 1, 1), (5, "products", 2, 0, 2, 0)]),
 ])
 def test_equal_names_in_two_folders_are_both_loaded(spark, shops, job, expected):
     assert sorted(tuple(r) for r in job(spark, shops).collect()) == expected
