@@ -59,6 +59,7 @@ def shops(spark):
         (1, "orders", 1, 0, 1, 0), (2, "orders", 2, 0, 1, 1), (3, "order_items", 2, 0, 2, 0),
         (4, "order_items", 2, 0, 1, 1), (5, "products", 2, 0, 2, 0)]),
     (reports.filter_partition, [(1, 70, 5, None, 12.5, DAY), (1, 80, 777, None, 7.5, DAY)]),
+    (operators.fk_anti, [(4, 3, 4, 99, "orphan_order_id")]),
 ])
 def test_equal_names_in_two_folders_are_both_loaded(spark, shops, job, expected):
     assert sorted(tuple(r) for r in job(spark, shops).collect()) == expected
