@@ -132,3 +132,20 @@ def test_a_run_scans_only_the_range_of_its_uploads(spark, sf001, folder, monkeyp
     last = uploads.where(~F.col("path").contains("~$")).orderBy(F.desc("file_id")).limit(2)
     outcome = load.apply_uploads(spark, Warehouse(spark, folder), ORDERS, raw, last, dt.date(2025, 7, 1), SPECS)
     assert outcome.uploads == 2 and "GreaterThanOrEqual(file_id" in plans[0] and "LessThanOrEqual(file_id" in plans[0]
+
+
+def test_a_backlog_of_uploads_streams_in_as_one_batch(spark, folder):
+    """Three made-up daily uploads, the last of which corrects the order of the first."""
+    raw = "file_id long, sheet_row int, order_num string, order_id string, user_id string, " \
+          "order_timestamp string, total_amount string, date string"
+    row = lambda file, number, amount: (file, 2, "1", number, "5", None, amount, "2025-04-01")
+    for upload in (row(1, "70", "3"), row(2, "71", "4"), row(3, "70", "9.5")):
+        spark.createDataFrame([upload], raw).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+    listing = spark.createDataFrame([(i, "orders", f"raw/orders/{i}.xlsx", 9, dt.datetime(2025, 4, i)) for i in (1, 2, 3)],
+                                    "file_id long, dataset string, path string, size_bytes long, modified_at timestamp_ntz")
+    wh = Warehouse(spark, f"{folder}/wh")
+    schema = spark.read.parquet(f"{folder}/in").schema
+    streams.start_load_stream(spark, wh, ORDERS, f"{folder}/in", schema, listing, f"{folder}/cp", dt.date(2025, 7, 1),
+                              SPECS).awaitTermination()
+    assert {(r.order_id, r.total_amount) for r in wh.table(ORDERS).collect()} == {(70, 9.5), (71, 4.0)}
+    assert wh.manifest().count() == 3 and wh.manifest().select("batch").distinct().count() == 1
