@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.casts import cast_text
@@ -71,21 +71,28 @@ def late_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("date", F.col("lines_early").cast("bigint"), F.col("max_wait_days").cast("int")))
 
 
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of the text cells, each led by its length, so that only rows with equal cells agree; NULL is no empty text."""
+    cells = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]
+    return F.unhex(F.sha2(F.concat(*cells), 256))
+
+
 def duplicate_copy_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per upload: rows read, rows that exactly repeat another row of the same upload, and their share.
 
     A repeat has every text cell equal (NULL equal to NULL) to another row of
     the upload; tracking the share over time shows an exporter going wrong.
-    One aggregation per raw table with a distinct count of whole rows.
+    One aggregation per raw table with a distinct count of the rows' SHA-256 digests, which take
+    less memory than the rows.
     """
     z = zone(spark, source_dir)
     uploads = checked_broadcast(z.uploads(SPECS).select("file_id", "dataset"))
     parts = []
     for name, spec in SPECS.items():
         raw = z.table(RAW_TABLES[name])
-        cells = F.struct(*[c for c in raw.columns if c not in ("file_id", spec.row_column)])
+        row = row_digest([c for c in raw.columns if c not in ("file_id", spec.row_column)])
         per = raw.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_read"),
-                                         F.countDistinct(cells).alias("_distinct"))
+                                         F.countDistinct(row).alias("_distinct"))
         parts.append(per.join(uploads.where(F.col("dataset") == name), "file_id", "inner"))
     out = parts[0]
     for p in parts[1:]:

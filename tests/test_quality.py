@@ -65,3 +65,9 @@ def test_late_order_lines(spark):
                                            "order_timestamp")])
     assert {tuple(r) for r in quality.late_order_lines(spark, folder).collect()} == {
         (dt.date(2025, 6, 1), 2, 8), (dt.date(2025, 5, 31), 1, 8)}
+
+
+def test_digests_agree_only_for_equal_cells(spark):
+    rows = [("ab", "c"), ("a", "bc"), ("abc", ""), ("abc", None), (None, "abc"), ("1:a", "-"), ("1:a", None), ("ab", "c")]
+    df = spark.createDataFrame(rows, "a string, b string").select(quality.row_digest(["a", "b"]).alias("digest"))
+    assert df.distinct().count() == len(set(rows)) and df.where("octet_length(digest) = 32").count() == len(rows)
