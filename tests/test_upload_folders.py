@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import pytest
 
@@ -18,7 +19,7 @@ LINE = "id string, order_id string, user_id string, days_since_prior_order strin
 @pytest.fixture(scope="module")
 def shops(spark):
     """Two shops export made-up orders and lines under the same file names, each into a folder of its own."""
-    folder = f"{checkpoint_root(spark)}/two-shops"
+    folder = f"{checkpoint_root(spark)}/two-shops-{uuid.uuid4().hex}"
 
     def put(name: str, schema: str, rows: list[tuple]) -> None:
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
