@@ -10,7 +10,7 @@ from xml.sax.saxutils import escape
 
 import pytest
 
-from quarry.plans import runs
+from quarry.plans import load, runs
 from quarry.plans.retail import SPECS
 from quarry.plans.runs import fresh_warehouse, pending_uploads, run_loads
 from quarry.sources.decode import csv_rows
@@ -155,3 +155,19 @@ def test_files_of_one_name_load_together_and_are_archived_apart(spark):
     run_loads(spark, zone, wh, RUN_DATE, ["products"], archive=base)
     archived = [f for f in os.listdir(f"{base}/archived/{RUN_DATE}") if not f.endswith(".crc")]
     assert len(archived) == 2 and "list.csv" in archived and all(f.endswith("list.csv") for f in archived)
+
+
+def test_no_file_is_decoded_twice(spark, monkeypatch):
+    folder, counted = local_folder(spark), []
+    put(folder, "products/a.csv", b"product_id,product_name\n1,Tea\n", 1)
+    whole = load.upload_metrics
+
+    def metrics(raw, *rest):
+        counted.extend(raw.inputFiles())
+        return whole(raw, *rest)
+
+    monkeypatch.setattr(load, "upload_metrics", metrics)
+    wh = fresh_warehouse(spark, "once")
+    run_loads(spark, FileZone(spark, folder), wh, RUN_DATE, ["products"])
+    assert counted and all("/staging/products-landed" in f for f in counted)
+    assert wh.metrics().first().rows_read == 1
