@@ -62,6 +62,7 @@ def shops(spark):
     (reports.filter_partition, [(1, 70, 5, None, 12.5, DAY), (1, 80, 777, None, 7.5, DAY)]),
     (operators.fk_anti, [(4, 3, 4, 99, "orphan_order_id")]),
     (operators.fk_semi, [(3, 2, 1, 70), (3, 3, 2, 70), (4, 2, 3, 80)]),
+    (incremental.erase_customer, [("order_items", DAY, 1, 2), ("orders", DAY, 1, 1)]),
 ])
 def test_equal_names_in_two_folders_are_both_loaded(spark, shops, job, expected):
     assert sorted(tuple(r) for r in job(spark, shops).collect()) == expected
