@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quarry.plans import load
 from quarry.plans.retail import ORDERS, SPECS
 from quarry.plans.runs import refuse_collisions
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, list_dir
 from quarry.sinks import tables
 from quarry.sinks.warehouse import Warehouse
 from quarry.streaming import loads as streams
@@ -109,6 +109,23 @@ def test_junk_dates_close_no_window_early(spark, folder):
     assert len(got) >= 5 and all(expected[r.day] == r.orders for r in got)
 
 
+def test_window_state_has_no_more_partitions_than_cores(spark, folder):
+    """Else each of many small uploads commits every partition of a wide session."""
+    raw = "file_id long, order_num string, order_id string, user_id string, order_timestamp string, total_amount string, date string"
+    spark.createDataFrame([(1, "1", "70", "5", None, "3", "2025-04-01")], raw).write.parquet(f"{folder}/in")
+    listing = spark.createDataFrame([(1, dt.datetime(2025, 4, 2))], "file_id long, modified_at timestamp_ntz")
+    cores, width = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", cores + 5)
+    try:
+        streams.start_windowed_counts(spark, f"{folder}/in", spark.read.parquet(f"{folder}/in").schema, ORDERS, listing,
+                                      f"{folder}/out", f"{folder}/cp").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", width)
+    partitions = [name for name, *_ in list_dir(spark, f"{folder}/cp/state/0") if name.isdigit()]
+    assert len(partitions) == cores
+
+
 def test_colliding_archive_paths_stop_the_run(spark):
     columns = "file_id long, path string, dataset string"
     good = spark.createDataFrame([(1, "raw/orders/a.xlsx", "orders"), (2, "raw/orders/a.xlsx", "orders")], columns)
