@@ -6,11 +6,13 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -230,6 +232,26 @@ def test_ids_after_every_letter():
         assert ids.tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_remembered_words_take_little_memory():
+    """A worker remembers many words; each may cost little more than its letters and ids."""
+    tokenizer, count = packing.WordTokenizer(tokenizer_file()), 50_000
+    text = pd.Series([" ".join(f"{i:06d}" for i in range(count))])  # made-up words, none repeats
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        assert sum(map(len, tokenizer.encode(text))) >= count
+        kept = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    finally:
+        tracemalloc.stop()
+    assert len(tokenizer.known) == count and kept < 100 * count
+
+
+def test_batch_size_of_the_session_stays(make_docs, spark):
+    before = spark.conf.get(packing.BATCH_SETTING)
+    packing.pack_documents(make_docs([(1, "a few words", "s")]), tokenizer_file())
+    assert spark.conf.get(packing.BATCH_SETTING) == before
+
+
 def test_sequences_hardly_depend_on_partitions(make_docs, words):
     docs = make_docs([(i, words(i, 1 + i * 7 % 900), "s") for i in range(600)])
     for parts in (1, 12, 40):
